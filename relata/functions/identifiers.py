@@ -21,7 +21,7 @@ def card_number_valid(col: Column) -> Column:
     """'L', ten digits, '-', one check digit; the eleven digits pass the Luhn check."""
     digits = F.regexp_replace(F.substring(col, 2, 12), "-", "")
     shaped = col.rlike(r"^L[0-9]{10}-[0-9]$")
-    return F.when(col.isNull(), None).otherwise(shaped & F.coalesce(F.luhn_check(digits), F.lit(False)))
+    return F.when(col.isNull(), None).otherwise(shaped & F.coalesce(F.call_function("luhn_check", digits), F.lit(False)))
 
 
 def isbn13_valid(col: Column) -> Column:
