@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.functions.sketches import distinct_estimate
 from relata.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
 from relata.operators import hierarchy, ordered
 from relata.plans.library import lib, loans_with_copies
@@ -267,8 +268,8 @@ SELECT * FROM r WHERE position <= 5
 """
 
 
-def approx_distinct_borrowers(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct borrowers per title (HyperLogLog++, relative standard deviation ``rsd``).
+def approx_distinct_borrowers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct borrowers per title (an HLL sketch per title).
 
     Sketches merge across partitions, so a title with very many loans costs
     one fixed-size sketch per partition in the shuffle.
@@ -276,7 +277,7 @@ def approx_distinct_borrowers(spark: SparkSession, data_dir: str, rsd: float = 0
     loans = lib(spark, data_dir, "loans").select("copy_id", "patron_id")
     copies = lib(spark, data_dir, "copies").select("copy_id", "title_id")
     return (loans.join(copies, "copy_id").groupBy("title_id")
-            .agg(F.approx_count_distinct("patron_id", rsd).cast("double").alias("borrowers")))
+            .agg(distinct_estimate(F.col("patron_id")).cast("double").alias("borrowers")))
 
 
 def heavy_hitter_titles(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:

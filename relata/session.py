@@ -28,11 +28,17 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app_name: str = "relata",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or get) a session with the settings the jobs expect."""
+                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  extra: dict | None = None) -> SparkSession:
+    """Create (or get) a session with the settings the jobs expect.
+
+    In local mode the driver JVM runs every task, so its heap is the only
+    memory setting that matters.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    conf["spark.driver.memory"] = driver_memory
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for key, value in conf.items():
