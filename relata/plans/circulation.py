@@ -405,3 +405,19 @@ SELECT reservation_id, title_id, pickup_branch_id, patron_id,
        CAST(row_number() OVER (PARTITION BY title_id, pickup_branch_id ORDER BY placed_at, reservation_id) AS INTEGER) AS position
 FROM reservations WHERE status = 'waiting'
 """
+
+
+def approx_loan_duration_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Per branch: returned loans, and estimated median and 90th-percentile duration in days.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per group, so a
+    branch with very many loans costs a bounded summary per partition; its
+    rank error is at most ``1 / accuracy`` of the branch's loans.
+    """
+    loans = (_loans(spark, data_dir, "branch_id", "loaned_at", "returned_at")
+             .filter(F.col("returned_at") >= F.col("loaned_at")))
+    days = micros_between(F.col("loaned_at"), F.col("returned_at")) / F.lit(
+        float(SECONDS_PER_DAY * MICROS_PER_SECOND))
+    q = F.percentile_approx(days, [0.5, 0.9], accuracy)
+    return (loans.groupBy("branch_id").agg(F.count(F.lit(1)).alias("loans"), q.alias("_q"))
+            .select("branch_id", "loans", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days")))
