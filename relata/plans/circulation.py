@@ -21,8 +21,16 @@ from relata.plans.library import distinct_loans, lib, loans_with_copies
 EXPORT_TIME = "2027-01-01 00:00:00"
 
 
-def _loans(spark, data_dir, *cols):
-    return distinct_loans(lib(spark, data_dir, "loans").select("loan_id", *cols))
+def _loans(spark, data_dir, *cols, where=None):
+    """Distinct loans with ``cols``; ``where`` is applied before repeats are dropped.
+
+    Repeats are identical rows, so filtering first gives the same loans
+    while letting the filter reach the Parquet scan.
+    """
+    loans = lib(spark, data_dir, "loans")
+    if where is not None:
+        loans = loans.filter(where)
+    return distinct_loans(loans.select("loan_id", *cols))
 
 
 def circulation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +112,7 @@ FROM j
 
 def patron_loan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each loan of a known patron, whole seconds since that patron's previous loan."""
-    loans = _loans(spark, data_dir, "patron_id", "loaned_at").filter(F.col("patron_id").isNotNull())
+    loans = _loans(spark, data_dir, "patron_id", "loaned_at", where=F.col("patron_id").isNotNull())
     with_prev = ordered.previous_value(loans, ["patron_id"], ["loaned_at", "loan_id"],
                                        F.to_date("loaned_at"), "loaned_at", "_prev")
     gap = F.floor(micros_between(F.col("_prev"), F.col("loaned_at")) / F.lit(MICROS_PER_SECOND))
@@ -121,8 +129,8 @@ FROM (SELECT DISTINCT * FROM loans) WHERE patron_id IS NOT NULL
 
 def top_borrowers_per_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per home branch, the patrons with the three highest 2026 loan counts (dense rank)."""
-    loans = (_loans(spark, data_dir, "patron_id", "loaned_at")
-             .filter(F.col("patron_id").isNotNull() & in_years(F.col("loaned_at"), 2026, 2026)))
+    loans = _loans(spark, data_dir, "patron_id", "loaned_at",
+                   where=F.col("patron_id").isNotNull() & in_years(F.col("loaned_at"), 2026, 2026))
     counts = loans.groupBy("patron_id").agg(F.count(F.lit(1)).alias("loans"))
     patrons = lib(spark, data_dir, "patrons").select("patron_id", "home_branch_id") \
         .filter(F.col("home_branch_id").isNotNull())
@@ -197,8 +205,8 @@ GROUP BY ROLLUP (branch_id, month)
 
 def overdue_loans(spark: SparkSession, data_dir: str, as_of: str = EXPORT_TIME) -> DataFrame:
     """Open loans past their due time at ``as_of``, with whole days overdue."""
-    loans = (_loans(spark, data_dir, "patron_id", "copy_id", "branch_id", "due_at", "returned_at")
-             .filter(F.col("returned_at").isNull() & (F.col("due_at") < ntz(as_of))))
+    loans = _loans(spark, data_dir, "patron_id", "copy_id", "branch_id", "due_at", "returned_at",
+                   where=F.col("returned_at").isNull() & (F.col("due_at") < ntz(as_of)))
     days = F.floor(micros_between(F.col("due_at"), ntz(as_of))
                    / F.lit(SECONDS_PER_DAY * MICROS_PER_SECOND))
     return loans.select("loan_id", "patron_id", "copy_id", "branch_id", "due_at",
@@ -325,8 +333,8 @@ def patron_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     Each fact table is aggregated by patron_id before it is joined, so every
     join matches at most one row per patron on each side.
     """
-    loans = (_loans(spark, data_dir, "patron_id", "loaned_at", "returned_at")
-             .filter(F.col("patron_id").isNotNull())
+    loans = (_loans(spark, data_dir, "patron_id", "loaned_at", "returned_at",
+                    where=F.col("patron_id").isNotNull())
              .groupBy("patron_id").agg(F.count(F.lit(1)).alias("_loans"),
                                        F.count_if(F.col("returned_at").isNull()).alias("_open"),
                                        F.max("loaned_at").alias("last_loan_at")))
@@ -414,8 +422,8 @@ def approx_loan_duration_quantiles(spark: SparkSession, data_dir: str, accuracy:
     branch with very many loans costs a bounded summary per partition; its
     rank error is at most ``1 / accuracy`` of the branch's loans.
     """
-    loans = (_loans(spark, data_dir, "branch_id", "loaned_at", "returned_at")
-             .filter(F.col("returned_at") >= F.col("loaned_at")))
+    loans = _loans(spark, data_dir, "branch_id", "loaned_at", "returned_at",
+                   where=F.col("returned_at") >= F.col("loaned_at"))
     days = micros_between(F.col("loaned_at"), F.col("returned_at")) / F.lit(
         float(SECONDS_PER_DAY * MICROS_PER_SECOND))
     q = F.percentile_approx(days, [0.5, 0.9], accuracy)

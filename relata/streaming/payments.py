@@ -3,14 +3,18 @@
 A payment is a double charge when an earlier payment (smaller payment_id)
 has the same patron, loan, kind, amount, currency, time and method, NULLs
 counting as equal. Payments are grouped by that signature (Spark's grouping
-treats NULL keys as equal) and a small per-signature state -- the smallest
-payment_id seen -- is kept by ``applyInPandasWithState``. Each micro-batch
-emits the double charges it finds; the state and the file sink's log live
-in the checkpoint, so a restart neither loses nor repeats a flag.
-
-State holds one number per distinct signature. Pass ``watermark_delay`` to
-expire signatures once the watermark on ``paid_at`` has passed them by that
-delay, when payments are known to arrive roughly in ``paid_at`` order.
+treats NULL keys as equal) and ``applyInPandasWithState`` keeps, per
+signature, the payment ids seen so far -- one id for the common signature
+that occurs once, two for a double charge.
+
+Payments may arrive out of id order. Each micro-batch emits, for every
+signature it touches, the flags that are new or changed: a new payment that
+repeats an earlier one, or -- when a smaller id arrives late -- every
+payment of the signature against its new original. Flags are written per
+micro-batch and read back as the latest flag per payment, so the final
+table holds each double charge once with its smallest original. State and
+progress live in the checkpoint, so a restart neither loses nor repeats a
+flag.
 """
 
 from __future__ import annotations
@@ -18,44 +22,45 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from relata.streaming import sinks
+
 SIGNATURE = ["patron_id", "loan_id", "kind", "amount", "currency", "paid_at", "method"]
 OUTPUT = T.StructType([T.StructField("payment_id", T.LongType()),
                        T.StructField("original_payment_id", T.LongType())])
-STATE = T.StructType([T.StructField("first_id", T.LongType())])
-
-
-def _flagger(expire: bool):
-    def flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        ids = pd.concat([b["payment_id"] for b in batches], ignore_index=True).sort_values()
-        first = state.get[0] if state.exists else None
-        if first is None or ids.iloc[0] < first:
-            first = int(ids.iloc[0])
-        later = ids[ids > first]
-        state.update((first,))
-        if expire:
-            state.setTimeoutTimestamp(state.getCurrentWatermarkMs() + 1)
-        if len(later):
-            yield pd.DataFrame({"payment_id": later.astype("int64").values,
-                                "original_payment_id": [first] * len(later)})
-    return flag
-
-
-def flag_double_charges(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                        watermark_delay: str | None = None) -> StreamingQuery:
-    """Append (payment_id, original_payment_id) for every double charge to ``target``."""
-    source = stream.withWatermark("paid_at", watermark_delay) if watermark_delay else stream
-    timeout = GroupStateTimeout.EventTimeTimeout if watermark_delay else GroupStateTimeout.NoTimeout
-    flagged = (source.select("payment_id", *SIGNATURE).groupBy(*SIGNATURE)
-               .applyInPandasWithState(_flagger(bool(watermark_delay)), OUTPUT, STATE, "append", timeout))
-    writer = (flagged.writeStream.format("parquet").option("path", target).outputMode("append")
+STATE = T.StructType([T.StructField("ids", T.ArrayType(T.LongType()))])
+
+
+def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    arrived = set()
+    for b in batches:
+        arrived.update(int(v) for v in b["payment_id"])
+    seen = set(state.get[0]) if state.exists else set()
+    every = sorted(seen | arrived)
+    first = every[0]
+    state.update((every,))
+    if seen and first == min(seen):
+        flagged = sorted(i for i in arrived - seen if i > first)
+    else:
+        flagged = every[1:]
+    if flagged:
+        yield pd.DataFrame({"payment_id": flagged, "original_payment_id": [first] * len(flagged)})
+
+
+def flag_double_charges(stream: DataFrame, target: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Write (payment_id, original_payment_id) flags of each micro-batch below ``target``."""
+    flagged = (stream.select("payment_id", *SIGNATURE).groupBy(*SIGNATURE)
+               .applyInPandasWithState(_flag, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout))
+    writer = (flagged.writeStream.outputMode("update").foreachBatch(sinks.write_batches(target))
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     return writer.start()
+
+
+def read_double_charges(spark: SparkSession, target: str) -> DataFrame:
+    """Each double charge once, with the smallest original seen."""
+    return sinks.latest_rows(sinks.read_batches(spark, target, OUTPUT), ["payment_id"])
