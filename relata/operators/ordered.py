@@ -99,20 +99,17 @@ def next_value(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket
 
 
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
-                    spread: Sequence[str], name: str = "position", buckets: int = 32) -> DataFrame:
+                    name: str = "position") -> DataFrame:
     """Keep the first ``k`` rows of each group in ``order``, numbered 1..k in ``name``.
 
-    ``order`` must be a total order within the group. Rows are first ranked
-    within (group, hash of ``spread`` mod ``buckets``) and only the top ``k``
-    of each slice survive; the final ranking sees at most ``k * buckets``
-    rows per group, however large the group is.
+    ``order`` must be a total order within the group. Spark plans a
+    ``row_number() <= k`` filter as a partial limit on every partition
+    before the shuffle (``WindowGroupLimit``), so each group reaches its
+    final task as at most ``k`` rows per input partition, however large the
+    group is.
     """
-    salt = F.pmod(F.xxhash64(*_cols(spread)), F.lit(buckets))
-    sliced = df.withColumn("_slice", salt)
-    first = sliced.withColumn("_r", F.row_number().over(
-        Window.partitionBy(*group, "_slice").orderBy(*order))).filter(F.col("_r") <= k)
-    final = first.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return final.filter(F.col(name) <= k).withColumn(name, F.col(name).cast("int")).drop("_slice", "_r")
+    ranked = df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.filter(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))
 
 
 def dense_rank_top(df: DataFrame, group: Sequence[str], value: str, n: int,

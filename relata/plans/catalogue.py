@@ -254,8 +254,7 @@ def top_titles_per_branch(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
     """Per lending branch, the five titles lent most often, ties by title id."""
     counts = (_loan_titles(spark, data_dir, "branch_id")
               .groupBy("branch_id", "title_id").agg(F.count(F.lit(1)).alias("loans")))
-    top = ordered.top_k_per_group(counts, ["branch_id"], [F.col("loans").desc(), F.col("title_id").asc()],
-                                  k, spread=["title_id"])
+    top = ordered.top_k_per_group(counts, ["branch_id"], [F.col("loans").desc(), F.col("title_id").asc()], k)
     return top.select("branch_id", "position", "title_id", "loans")
 
 

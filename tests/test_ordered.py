@@ -49,7 +49,7 @@ def test_previous_and_next(events):
 def test_top_k(events):
     order = [F.col("v").desc(), F.col("id").asc()]
     got = {(r["g"], r["k"]): r["id"] for r in
-           ordered.top_k_per_group(events, ["g"], order, 3, ["id"], "k", buckets=4).collect()}
+           ordered.top_k_per_group(events, ["g"], order, 3, "k").collect()}
     w = Window.partitionBy("g").orderBy(*order)
     exp = {(r["g"], r["k"]): r["id"] for r in
            events.withColumn("k", F.row_number().over(w)).filter(F.col("k") <= 3).collect()}
