@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relata.functions.sketches import distinct_estimate
-from relata.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between
+from relata.functions.time import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, ntz
 from relata.operators import hierarchy, ordered
 from relata.plans.library import lib, loans_with_copies
 
@@ -290,3 +290,79 @@ def heavy_hitter_titles(spark: SparkSession, data_dir: str, share: float = 0.001
     total = counts.agg(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= total * F.lit(share)) \
         .select("title_id", F.col("_n").cast("double").alias("est_loans"))
+
+
+def reservation_pressure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title and pickup branch with waiting holds: holds against lendable and available copies.
+
+    Lendable copies are those in state 'ok' or 'damaged' held by the pickup
+    branch; a copy is available when no loan of it is open. waiting_per_copy
+    is NULL when the branch holds no lendable copy of the title -- the
+    strongest case for buying one.
+    """
+    waiting = (lib(spark, data_dir, "reservations").filter(F.col("status") == "waiting")
+               .groupBy("title_id", F.col("pickup_branch_id").alias("branch_id"))
+               .agg(F.count(F.lit(1)).alias("waiting")))
+    stock = title_availability(spark, data_dir)
+    joined = waiting.join(stock, ["title_id", "branch_id"], "left")
+    lendable = F.coalesce(F.col("copies"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "title_id", F.col("branch_id").alias("pickup_branch_id"), "waiting",
+        lendable.alias("lendable_copies"),
+        F.coalesce(F.col("available"), F.lit(0)).cast("bigint").alias("available_copies"),
+        F.when(lendable > 0, F.col("waiting") / lendable).alias("waiting_per_copy"))
+
+
+RESERVATION_PRESSURE_SQL = """
+WITH w AS (SELECT title_id, pickup_branch_id AS branch_id, COUNT(*) AS waiting FROM reservations
+           WHERE status = 'waiting' GROUP BY 1, 2),
+     o AS (SELECT DISTINCT copy_id FROM loans WHERE returned_at IS NULL),
+     s AS (SELECT c.title_id, c.branch_id, COUNT(*) AS copies, COUNT(*) - COUNT(o.copy_id) AS available
+           FROM copies c LEFT JOIN o ON o.copy_id = c.copy_id WHERE c.state IN ('ok', 'damaged') GROUP BY 1, 2)
+SELECT w.title_id, w.branch_id AS pickup_branch_id, w.waiting, COALESCE(s.copies, 0) AS lendable_copies,
+       COALESCE(s.available, 0) AS available_copies,
+       CASE WHEN COALESCE(s.copies, 0) > 0 THEN w.waiting / s.copies END AS waiting_per_copy
+FROM w LEFT JOIN s ON s.title_id = w.title_id AND s.branch_id = w.branch_id
+"""
+
+EXPORT_TIME = "2027-01-01 00:00:00"
+
+
+def copy_utilisation(spark: SparkSession, data_dir: str, as_of: str = EXPORT_TIME) -> DataFrame:
+    """Per copy with a known acquisition date: days on loan, days held, and their ratio, up to ``as_of``.
+
+    A loan counts from loaned_at to returned_at, or to ``as_of`` while open;
+    loans returned before they were lent count zero. Loans are grouped per
+    copy, which is balanced: a copy is lent to one patron at a time.
+    """
+    end = F.least(F.coalesce(F.col("returned_at"), ntz(as_of)), ntz(as_of))
+    us = F.greatest(micros_between(F.col("loaned_at"), end), F.lit(0))
+    per_copy = (lib(spark, data_dir, "loans").select("loan_id", "copy_id", "loaned_at", "returned_at")
+                .filter(F.col("loaned_at") < ntz(as_of))
+                .repartition("copy_id").dropDuplicates(["copy_id", "loan_id"])
+                .groupBy("copy_id").agg(F.count(F.lit(1)).alias("loans"), F.sum(us).alias("_us")))
+    copies = (lib(spark, data_dir, "copies").filter(F.col("acquired_on").isNotNull())
+              .select("copy_id", "branch_id", "acquired_on"))
+    per_day = F.lit(float(SECONDS_PER_DAY * MICROS_PER_SECOND))
+    held_us = micros_between(F.col("acquired_on").cast("timestamp_ntz"), ntz(as_of))
+    joined = copies.join(per_copy, "copy_id", "left")
+    on_loan = F.coalesce(F.col("_us"), F.lit(0)) / per_day
+    held = held_us / per_day
+    return joined.select("copy_id", "branch_id", F.coalesce(F.col("loans"), F.lit(0)).cast("bigint").alias("loans"),
+                         on_loan.alias("days_on_loan"), held.alias("days_held"),
+                         F.when(held_us > 0, on_loan / held).alias("utilisation"))
+
+
+COPY_UTILISATION_SQL = """
+WITH l AS (SELECT copy_id, COUNT(*) AS loans,
+                  SUM(GREATEST(date_diff('microsecond', loaned_at,
+                      LEAST(COALESCE(returned_at, TIMESTAMP '2027-01-01 00:00:00'), TIMESTAMP '2027-01-01 00:00:00')), 0)) AS us
+           FROM (SELECT DISTINCT loan_id, copy_id, loaned_at, returned_at FROM loans
+                 WHERE loaned_at < TIMESTAMP '2027-01-01 00:00:00') GROUP BY 1),
+     c AS (SELECT copy_id, branch_id, date_diff('microsecond', CAST(acquired_on AS TIMESTAMP), TIMESTAMP '2027-01-01 00:00:00') AS held
+           FROM copies WHERE acquired_on IS NOT NULL)
+SELECT c.copy_id, c.branch_id, COALESCE(l.loans, 0) AS loans, COALESCE(l.us, 0) / 86400000000.0 AS days_on_loan,
+       c.held / 86400000000.0 AS days_held,
+       CASE WHEN c.held > 0 THEN (COALESCE(l.us, 0) / 86400000000.0) / (c.held / 86400000000.0) END AS utilisation
+FROM c LEFT JOIN l USING (copy_id)
+"""

@@ -199,12 +199,12 @@ def validate_order_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VALIDATE_ORDER_DATABASE_SQL = """
 SELECT 'region' AS table_name, 'pk' AS constraint_name, 'pk' AS kind,
-       (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT r_regionkey k, COUNT(*) n FROM region GROUP BY 1)) AS violations
-UNION ALL SELECT 'nation', 'pk', 'pk', (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT n_nationkey k, COUNT(*) n FROM nation GROUP BY 1))
-UNION ALL SELECT 'customer', 'pk', 'pk', (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT c_custkey k, COUNT(*) n FROM customer GROUP BY 1))
-UNION ALL SELECT 'supplier', 'pk', 'pk', (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT s_suppkey k, COUNT(*) n FROM supplier GROUP BY 1))
-UNION ALL SELECT 'part', 'pk', 'pk', (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT p_partkey k, COUNT(*) n FROM part GROUP BY 1))
-UNION ALL SELECT 'orders', 'pk', 'pk', (SELECT COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) FROM (SELECT o_orderkey k, COUNT(*) n FROM orders GROUP BY 1))
+       (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT r_regionkey k, COUNT(*) n FROM region GROUP BY 1)) AS violations
+UNION ALL SELECT 'nation', 'pk', 'pk', (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT n_nationkey k, COUNT(*) n FROM nation GROUP BY 1))
+UNION ALL SELECT 'customer', 'pk', 'pk', (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT c_custkey k, COUNT(*) n FROM customer GROUP BY 1))
+UNION ALL SELECT 'supplier', 'pk', 'pk', (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT s_suppkey k, COUNT(*) n FROM supplier GROUP BY 1))
+UNION ALL SELECT 'part', 'pk', 'pk', (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT p_partkey k, COUNT(*) n FROM part GROUP BY 1))
+UNION ALL SELECT 'orders', 'pk', 'pk', (SELECT CAST(COALESCE(SUM(n) FILTER (WHERE k IS NULL OR n > 1), 0) AS BIGINT) FROM (SELECT o_orderkey k, COUNT(*) n FROM orders GROUP BY 1))
 UNION ALL SELECT 'nation', 'n_regionkey', 'fk', (SELECT COUNT(*) FROM nation WHERE n_regionkey IS NOT NULL AND n_regionkey NOT IN (SELECT r_regionkey FROM region WHERE r_regionkey IS NOT NULL))
 UNION ALL SELECT 'customer', 'c_nationkey', 'fk', (SELECT COUNT(*) FROM customer WHERE c_nationkey IS NOT NULL AND c_nationkey NOT IN (SELECT n_nationkey FROM nation WHERE n_nationkey IS NOT NULL))
 UNION ALL SELECT 'supplier', 's_nationkey', 'fk', (SELECT COUNT(*) FROM supplier WHERE s_nationkey IS NOT NULL AND s_nationkey NOT IN (SELECT n_nationkey FROM nation WHERE n_nationkey IS NOT NULL))
@@ -501,10 +501,10 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     left = changes.delete_cascade(t, ORDER_MODEL, "customer", F.col("c_acctbal") < 0,
                                   materialize=lambda df: df.checkpoint())
     base = work_path(spark, "order-cascade")
-    rows = []
-    for n in names:
-        path = tables.save(left[n], f"{base}/{n}")
-        rows.append((n, t[n].count(), spark.read.parquet(path).count()))
+    def task(n):
+        return lambda: (t[n].count(), spark.read.parquet(tables.save(left[n], f"{base}/{n}")).count())
+    done = tables.run_concurrently({n: task(n) for n in names})
+    rows = [(n, *done[n]) for n in names]
     return _counts_frame(spark, rows)
 
 

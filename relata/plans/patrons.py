@@ -93,10 +93,10 @@ def cascade_delete_patrons(spark: SparkSession, data_dir: str) -> DataFrame:
                                   normalize_code(F.col("status")) == "closed",
                                   materialize=lambda df: df.checkpoint())
     base = work_path(spark, "patron-cascade")
-    rows = []
-    for n in names:
-        path = tables.save(left[n], f"{base}/{n}")
-        rows.append((n, t[n].count(), spark.read.parquet(path).count()))
+    def task(n):
+        return lambda: (t[n].count(), spark.read.parquet(tables.save(left[n], f"{base}/{n}")).count())
+    done = tables.run_concurrently({n: task(n) for n in names})
+    rows = [(n, *done[n]) for n in names]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("rows_before", T.LongType(), False),
                            T.StructField("rows_after", T.LongType(), False)])

@@ -53,10 +53,10 @@ def _constraint_sql(model, names, rules) -> str:
         spec = model.tables[n]
         for key in spec.primary_key:
             parts.append(f"SELECT '{n}' AS table_name, 'pk' AS constraint_name, 'pk' AS kind, "
-                         f"(SELECT COALESCE(SUM(c) FILTER (WHERE k IS NULL OR c > 1), 0) FROM "
+                         f"(SELECT CAST(COALESCE(SUM(c) FILTER (WHERE k IS NULL OR c > 1), 0) AS BIGINT) FROM "
                          f"(SELECT {key} AS k, COUNT(*) AS c FROM {n} GROUP BY 1)) AS violations")
         for u in spec.unique:
-            parts.append(f"SELECT '{n}', '{u}', 'unique', (SELECT COALESCE(SUM(c) FILTER (WHERE k IS NOT NULL AND c > 1), 0) "
+            parts.append(f"SELECT '{n}', '{u}', 'unique', (SELECT CAST(COALESCE(SUM(c) FILTER (WHERE k IS NOT NULL AND c > 1), 0) AS BIGINT) "
                          f"FROM (SELECT {u} AS k, COUNT(*) AS c FROM {n} GROUP BY 1))")
     for r in model.references:
         if r.child in names and r.parent in names:

@@ -7,6 +7,9 @@ casts are applied in one ``select`` so the plan keeps a single projection.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -112,21 +115,36 @@ def save(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return path
 
 
+def run_concurrently(tasks: Mapping[str, Callable[[], object]], max_workers: int = 8) -> dict[str, object]:
+    """Run independent Spark actions from several threads and return their results by name.
+
+    Spark schedules jobs submitted from different threads side by side, so
+    writes of unrelated tables share the executors instead of waiting for
+    each other.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(task) for name, task in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def save_snapshots(spark: SparkSession, tables: dict[str, DataFrame], base_path: str) -> DataFrame:
     """Write each table to ``base_path/<name>``, read it back and compare row counts.
 
     Returns one row per table: table_name and rows. Raises when the rows read
-    back differ in number from the rows written.
+    back differ in number from the rows read. Tables are written concurrently.
     """
-    counts = []
-    for name, df in tables.items():
-        path = f"{base_path.rstrip('/')}/{name}"
-        written = df.count()
-        save(df, path)
-        back = spark.read.parquet(path).count()
-        if back != written:
-            raise RuntimeError(f"{name}: wrote {written} rows, read back {back}")
-        counts.append((name, back))
+    def snapshot(name: str, df: DataFrame):
+        def task():
+            path = f"{base_path.rstrip('/')}/{name}"
+            read = df.count()
+            save(df, path)
+            back = spark.read.parquet(path).count()
+            if back != read:
+                raise RuntimeError(f"{name}: read {read} rows, read back {back}")
+            return back
+        return task
+
+    counts = run_concurrently({name: snapshot(name, df) for name, df in tables.items()})
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("rows", T.LongType(), False)])
-    return spark.createDataFrame(counts, schema)
+    return spark.createDataFrame([(name, counts[name]) for name in tables], schema)
