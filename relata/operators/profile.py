@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.functions.sketches import DEFAULT_LG_K, distinct_estimate
+from relata.sources.tables import run_concurrently
 
 _NESTED = (T.StructType, T.ArrayType, T.MapType)
 
@@ -55,12 +56,12 @@ def unique_columns(frames: Mapping[str, tuple[DataFrame, Sequence[str]]],
                    lg_k: int = DEFAULT_LG_K) -> dict[tuple[str, str], int]:
     """Columns with no NULL and no value held by two rows, mapped to their distinct count.
 
-    ``frames`` maps a table name to (frame, columns to test). Two Spark jobs
-    cover all tables: the first counts rows, NULLs and estimated distinct
-    values of every column; the second confirms exactly, with one grouped
-    count per (column, value), only the columns that have no NULL and an
-    estimate of at least half the row count. Values are compared as text,
-    so text compares exactly.
+    ``frames`` maps a table name to (frame, columns to test). One Spark job
+    counts rows, NULLs and estimated distinct values of every column of
+    every table. Only the columns with no NULL and an estimate of at least
+    half the row count are then confirmed exactly. Each confirmation groups one
+    column by its own values (partially aggregated before the shuffle, so
+    text compares exactly and nothing is cast); they run as concurrent jobs.
     """
     parts = [_stacked_profile(df, t, cols, lg_k) for t, (df, cols) in frames.items() if cols]
     if not parts:
@@ -72,15 +73,17 @@ def unique_columns(frames: Mapping[str, tuple[DataFrame, Sequence[str]]],
                  if r["rows"] > 0 and r["nulls"] == 0 and r["est"] >= 0.5 * r["rows"]]
     if not plausible:
         return {}
-    values = None
-    for t, c, _ in plausible:
-        v = frames[t][0].select(F.lit(t).alias("t"), F.lit(c).alias("c"), F.col(c).cast("string").alias("v"))
-        values = v if values is None else values.unionByName(v)
-    counted = (values.groupBy("t", "c", "v").agg(F.count(F.lit(1)).alias("_k"))
-               .groupBy("t", "c").agg(F.max("_k").alias("_max"), F.count(F.lit(1)).alias("_distinct")))
-    rows = {(t, c): n for t, c, n in plausible}
-    return {(r["t"], r["c"]): r["_distinct"] for r in counted.collect()
-            if r["_max"] == 1 and r["_distinct"] == rows[(r["t"], r["c"])]}
+
+    def exact(t: str, c: str):
+        def task():
+            r = (frames[t][0].select(c).groupBy(c).agg(F.count(F.lit(1)).alias("_k"))
+                 .agg(F.max("_k").alias("_max"), F.count(F.lit(1)).alias("_distinct")).first())
+            return r["_max"], r["_distinct"]
+        return task
+
+    checked = run_concurrently({(t, c): exact(t, c) for t, c, _ in plausible})
+    return {(t, c): checked[(t, c)][1] for t, c, n in plausible
+            if checked[(t, c)][0] == 1 and checked[(t, c)][1] == n}
 
 
 def reference_coverage(children: Mapping[tuple[str, str], DataFrame],
