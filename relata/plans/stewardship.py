@@ -297,22 +297,27 @@ def schema_evolution(spark: SparkSession, data_dir: str, steps=None) -> DataFram
     """
     steps = steps or SCHEMA_CHANGES
     base = work_path(spark, "schema-evolution")
-    rows = []
-    for name, table_steps in steps.items():
-        v1 = tables.save(lib(spark, data_dir, name), f"{base}/{name}/v1")
-        declared = evolution.evolve_schema(LIBRARY_DECLARED[name], table_steps)
-        old = spark.read.parquet(v1)
-        v2 = tables.save(evolution.rewrite(old, table_steps), f"{base}/{name}/v2")
-        new = tables.enforce_schema(spark.read.parquet(v2), declared, name)
-        before, after = old.count(), new.count()
-        if before != after:
-            raise RuntimeError(f"{name}: {before} rows before the rewrite, {after} after")
-        touched = {}
-        for s in table_steps:
-            op, col, _ = evolution.describe(s)
-            touched[col.split("->")[-1]] = op
-        for f in declared.fields:
-            rows.append((name, f.name, f.dataType.simpleString(), touched.get(f.name, ""), after))
+
+    def evolve(name: str, table_steps):
+        def task():
+            v1 = tables.save(lib(spark, data_dir, name), f"{base}/{name}/v1")
+            declared = evolution.evolve_schema(LIBRARY_DECLARED[name], table_steps)
+            old = spark.read.parquet(v1)
+            v2 = tables.save(evolution.rewrite(old, table_steps), f"{base}/{name}/v2")
+            new = tables.enforce_schema(spark.read.parquet(v2), declared, name)
+            before, after = old.count(), new.count()
+            if before != after:
+                raise RuntimeError(f"{name}: {before} rows before the rewrite, {after} after")
+            touched = {}
+            for step in table_steps:
+                op, col, _ = evolution.describe(step)
+                touched[col.split("->")[-1]] = op
+            return [(name, f.name, f.dataType.simpleString(), touched.get(f.name, ""), after)
+                    for f in declared.fields]
+        return task
+
+    done = tables.run_concurrently({name: evolve(name, s) for name, s in steps.items()})
+    rows = [row for name in steps for row in done[name]]
     schema = T.StructType([T.StructField("table_name", T.StringType(), False),
                            T.StructField("column_name", T.StringType(), False),
                            T.StructField("data_type", T.StringType(), False),
