@@ -3,15 +3,20 @@
 A window partitioned by a group key sends the whole group to one task. When
 one key holds a large share of the rows (a single institutional account, a
 best-selling title) that task becomes the job. The functions here split each
-group into *buckets* of consecutive rows -- a bucket is a non-decreasing
-function of the leading order column, such as its day -- and compute:
+group into *buckets* of consecutive rows and compute:
 
 1. the result inside each (group, bucket) with an ordinary window, and
-2. a small per-(group, bucket) summary (row count, sum, last row), combined
-   across the buckets of a group with a window over the summaries only,
-
-then join the summary back. The per-row window never holds more than one
-bucket; the summary window holds one row per bucket.
+2. a small per-(group, bucket) summary (row count, sum, first or last row),
+   combined across the buckets of a group with a window over the summaries
+   only,
+
+then join the summary back. The buckets are the partitions of a range
+partitioning on (group, order): Spark samples the keys and cuts them into
+ranges of about equal size, so a group of any size -- even one whose rows
+share a timestamp -- is spread over many buckets, and a bucket never holds
+more than about ``1 / partitions`` of the rows. Range bounds come from a
+sample, so the bucketed rows are checkpointed once and both steps read the
+same buckets.
 """
 
 from __future__ import annotations
@@ -27,49 +32,50 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
-def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
-                      bucket: Column, name: str = "position") -> DataFrame:
-    """Add ``name`` = 1, 2, ... in ``order`` within each ``group``.
+def range_buckets(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                  partitions: int | None = None) -> DataFrame:
+    """``df`` with ``_b``: the index of its range of (group, order), non-decreasing in order."""
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *_cols(group), *_cols(order))
+    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
 
-    ``order`` must be a total order within the group, and ``bucket`` must be
-    non-decreasing in it.
-    """
-    b = df.withColumn("_b", bucket)
+
+def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
+                      name: str = "position", partitions: int | None = None) -> DataFrame:
+    """Add ``name`` = 1, 2, ... in ``order`` within each ``group`` (``order`` a total order)."""
+    b = range_buckets(df, group, order, partitions)
     inner = Window.partitionBy(*group, "_b").orderBy(*_cols(order))
     ranked = b.withColumn("_r", F.row_number().over(inner))
     sizes = b.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0))
-                           .alias("_off"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
     joined = ranked.join(offsets, [*group, "_b"])
     return joined.withColumn(name, (F.col("_off") + F.col("_r")).cast("int")).drop("_b", "_r", "_off")
 
 
-def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-                value: str, name: str) -> DataFrame:
+def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
+                partitions: int | None = None) -> DataFrame:
     """Add ``name`` = sum of ``value`` over this row and all earlier rows of its group."""
-    b = df.withColumn("_b", bucket)
+    b = range_buckets(df, group, order, partitions)
     inner = Window.partitionBy(*group, "_b").orderBy(*_cols(order)).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     partial = b.withColumn("_s", F.sum(value).over(inner))
     totals = b.groupBy(*group, "_b").agg(F.sum(value).alias("_t"))
-    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(
-        Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_b", F.sum("_t").over(before).alias("_off"))
     joined = partial.join(offsets, [*group, "_b"])
     total = F.when(F.col("_off").isNull(), F.col("_s")).otherwise(F.col("_off") + F.col("_s"))
     return joined.withColumn(name, total).drop("_b", "_s", "_off")
 
 
-def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-                   value: str, name: str) -> DataFrame:
+def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
+                   partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``value`` of the previous row of the group in ``order`` (NULL for the first).
 
     Within a bucket this is ``lag``; the first row of a bucket takes the
     value of the last row of the nearest earlier bucket of its group.
     """
-    b = df.withColumn("_b", bucket)
+    b = range_buckets(df, group, order, partitions)
     inner = Window.partitionBy(*group, "_b").orderBy(*_cols(order))
     lagged = b.withColumn("_p", F.lag(value).over(inner)).withColumn(
         "_first", F.row_number().over(inner) == 1)
@@ -82,10 +88,10 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], bu
     return joined.withColumn(name, prev).drop("_b", "_p", "_first", "_carry")
 
 
-def next_value(df: DataFrame, group: Sequence[str], order: Sequence[str], bucket: Column,
-               value: str, name: str) -> DataFrame:
+def next_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
     """Add ``name`` = ``value`` of the next row of the group in ``order`` (NULL for the last)."""
-    b = df.withColumn("_b", bucket)
+    b = range_buckets(df, group, order, partitions)
     inner = Window.partitionBy(*group, "_b").orderBy(*_cols(order))
     led = b.withColumn("_n", F.lead(value).over(inner)).withColumn(
         "_last", F.lead(F.lit(1)).over(inner).isNull())

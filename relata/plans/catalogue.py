@@ -1,7 +1,7 @@
 """Catalogue, holdings and genre reports: titles, copies and the two trees.
 
-Loans meet copies through ``loans_with_copies`` (one shuffle by copy_id for
-both the repeat removal and the join). Tree reports aggregate facts per node
+Loans meet copies through ``loans_with_copies``, which drops repeated loan
+rows before the join. Tree reports aggregate facts per node
 first and only then join the small ancestor closure of the branch or genre
 tree, so the closure never meets raw loan rows.
 """
@@ -332,14 +332,15 @@ def copy_utilisation(spark: SparkSession, data_dir: str, as_of: str = EXPORT_TIM
     """Per copy with a known acquisition date: days on loan, days held, and their ratio, up to ``as_of``.
 
     A loan counts from loaned_at to returned_at, or to ``as_of`` while open;
-    loans returned before they were lent count zero. Loans are grouped per
-    copy, which is balanced: a copy is lent to one patron at a time.
+    loans returned before they were lent count zero. Repeats are dropped and
+    loans summed per copy with aggregates that combine within each partition
+    before the shuffle.
     """
     end = F.least(F.coalesce(F.col("returned_at"), ntz(as_of)), ntz(as_of))
     us = F.greatest(micros_between(F.col("loaned_at"), end), F.lit(0))
     per_copy = (lib(spark, data_dir, "loans").select("loan_id", "copy_id", "loaned_at", "returned_at")
                 .filter(F.col("loaned_at") < ntz(as_of))
-                .repartition("copy_id").dropDuplicates(["copy_id", "loan_id"])
+                .dropDuplicates(["loan_id"])
                 .groupBy("copy_id").agg(F.count(F.lit(1)).alias("loans"), F.sum(us).alias("_us")))
     copies = (lib(spark, data_dir, "copies").filter(F.col("acquired_on").isNotNull())
               .select("copy_id", "branch_id", "acquired_on"))

@@ -2,8 +2,8 @@
 
 Every report reads distinct loans (repeated rows once). Grouped counts are
 partially aggregated before their shuffle; per-patron orderings use the
-bucketed operators of ``relata.operators.ordered`` so that the institutional
-account's loans spread over many tasks.
+range-bucketed operators of ``relata.operators.ordered`` so that the
+institutional account's loans spread over many tasks.
 """
 
 from __future__ import annotations
@@ -113,8 +113,7 @@ FROM j
 def patron_loan_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each loan of a known patron, whole seconds since that patron's previous loan."""
     loans = _loans(spark, data_dir, "patron_id", "loaned_at", where=F.col("patron_id").isNotNull())
-    with_prev = ordered.previous_value(loans, ["patron_id"], ["loaned_at", "loan_id"],
-                                       F.to_date("loaned_at"), "loaned_at", "_prev")
+    with_prev = ordered.previous_value(loans, ["patron_id"], ["loaned_at", "loan_id"], "loaned_at", "_prev")
     gap = F.floor(micros_between(F.col("_prev"), F.col("loaned_at")) / F.lit(MICROS_PER_SECOND))
     return with_prev.select("loan_id", "patron_id", "loaned_at",
                             gap.cast("bigint").alias("gap_seconds"))
@@ -368,8 +367,7 @@ def payments_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patron's payments in time order with the running total, all currencies as numbers."""
     pay = (lib(spark, data_dir, "payments").select("payment_id", "patron_id", "paid_at", "amount")
            .filter(F.col("patron_id").isNotNull()))
-    out = ordered.running_sum(pay, ["patron_id"], ["paid_at", "payment_id"], F.to_date("paid_at"),
-                              "amount", "running_total")
+    out = ordered.running_sum(pay, ["patron_id"], ["paid_at", "payment_id"], "amount", "running_total")
     return out.select("payment_id", "patron_id", "paid_at", "amount",
                       F.col("running_total").cast("decimal(20,2)").alias("running_total"))
 
@@ -403,8 +401,7 @@ def reservation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     waiting = (lib(spark, data_dir, "reservations")
                .filter(F.col("status") == "waiting")
                .select("reservation_id", "title_id", "pickup_branch_id", "patron_id", "placed_at"))
-    out = ordered.position_in_group(waiting, ["title_id", "pickup_branch_id"],
-                                    ["placed_at", "reservation_id"], F.to_date("placed_at"))
+    out = ordered.position_in_group(waiting, ["title_id", "pickup_branch_id"], ["placed_at", "reservation_id"])
     return out.select("reservation_id", "title_id", "pickup_branch_id", "patron_id", "position")
 
 

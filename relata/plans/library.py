@@ -1,10 +1,10 @@
 """Shared reading helpers for the lending-library tables.
 
 ``loans`` may hold exact repeats of a row (same loan_id, every column equal);
-queries that count loans read them through ``distinct_loans``. A copy is lent
-to one patron at a time, so the loans of any one copy are few; partitioning
-loans by copy_id is therefore balanced, and ``loans_with_copies`` uses that
-one shuffle both to drop the repeats and to join the copies.
+queries that count loans read them through ``distinct_loans``. Repeats are
+dropped with a grouped aggregate, which Spark first applies within each
+partition: however many repeats one loan has, at most one row per input
+partition reaches the shuffle.
 """
 
 from __future__ import annotations
@@ -29,12 +29,13 @@ def distinct_loans(loans: DataFrame) -> DataFrame:
 def loans_with_copies(loans: DataFrame, copies: DataFrame, copy_cols: list[str]) -> DataFrame:
     """Distinct loans inner-joined to copies on copy_id.
 
-    Loans are hash-partitioned by copy_id once; dropping repeats (which share
-    their copy_id) and the join to copies both reuse that partitioning.
-    ``copy_cols`` are the copies columns to keep, renamed ``copy_<name>``
-    when they clash with a loans column.
+    Repeats are dropped before the join, so the join sees each loan once;
+    Spark broadcasts copies when its measured size allows and otherwise
+    sort-merge joins, splitting a copy_id with very many loans (adaptive
+    skew handling). ``copy_cols`` are the copies columns to keep, renamed
+    ``copy_<name>`` when they clash with a loans column.
     """
-    deduped = loans.repartition("copy_id").dropDuplicates(["copy_id", "loan_id"])
+    deduped = distinct_loans(loans)
     keep = [F.col("copy_id")] + [
         F.col(c).alias(f"copy_{c}" if c in loans.columns else c) for c in copy_cols]
     return deduped.join(copies.select(*keep), "copy_id")

@@ -77,10 +77,10 @@ QUARANTINE_REASONS = ["no_patron", "unknown_copy", "unknown_branch", "returned_b
 def quarantine_split(loans: DataFrame, copies: DataFrame, branches: DataFrame) -> DataFrame:
     """Distinct loans with ``accepted`` and the comma-joined ``reasons`` that failed.
 
-    Loans are partitioned by copy_id once, for both the repeat removal and
-    the copy lookup; the branch lookup joins the small branches table.
+    Repeats are dropped first (partially aggregated before the shuffle); the
+    copy and branch lookups are left joins to their distinct keys.
     """
-    deduped = loans.repartition("copy_id").dropDuplicates(["copy_id", "loan_id"])
+    deduped = distinct_loans(loans)
     known_copies = copies.select("copy_id").distinct().withColumn("_copy", F.lit(True))
     known_branches = branches.select("branch_id").distinct().withColumn("_branch", F.lit(True))
     flagged = deduped.join(known_copies, "copy_id", "left").join(known_branches, "branch_id", "left")

@@ -14,14 +14,14 @@ def events(spark):
     rng = random.Random(7)
     rows = []
     for i in range(3000):
-        # Made-up events: group 0 is hot and holds about 60% of the rows.
+        # Made-up events: group 0 is hot and holds about 60% of the rows,
+        # and a third of its rows share one time.
         g = 0 if rng.random() < 0.6 else rng.randint(1, 40)
-        rows.append((g, rng.randint(0, 200), i, rng.randint(-50, 50)))
+        t = 100 if g == 0 and rng.random() < 0.33 else rng.randint(0, 200)
+        rows.append((g, t, i, rng.randint(-50, 50)))
     return spark.createDataFrame(rows, "g int, t int, id int, v int")
 
 
-def bucket():
-    return F.floor(F.col("t") / 7)
 
 
 def _plain(events, fn, name):
@@ -29,20 +29,26 @@ def _plain(events, fn, name):
     return {(r["id"]): r[name] for r in events.withColumn(name, fn(w)).collect()}
 
 
+def test_hot_group_spreads_over_buckets(events):
+    sizes = [r["n"] for r in ordered.range_buckets(events, ["g"], ["t", "id"], 8)
+             .filter(F.col("g") == 0).groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) >= 4 and max(sizes) < 0.5 * sum(sizes)
+
+
 def test_position(events):
-    got = {r["id"]: r["pos"] for r in ordered.position_in_group(events, ["g"], ["t", "id"], bucket(), "pos").collect()}
+    got = {r["id"]: r["pos"] for r in ordered.position_in_group(events, ["g"], ["t", "id"], "pos").collect()}
     assert got == _plain(events, lambda w: F.row_number().over(w), "pos")
 
 
 def test_running_sum(events):
-    got = {r["id"]: r["s"] for r in ordered.running_sum(events, ["g"], ["t", "id"], bucket(), "v", "s").collect()}
+    got = {r["id"]: r["s"] for r in ordered.running_sum(events, ["g"], ["t", "id"], "v", "s").collect()}
     assert got == _plain(events, lambda w: F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)), "s")
 
 
 def test_previous_and_next(events):
-    prev = {r["id"]: r["p"] for r in ordered.previous_value(events, ["g"], ["t", "id"], bucket(), "v", "p").collect()}
+    prev = {r["id"]: r["p"] for r in ordered.previous_value(events, ["g"], ["t", "id"], "v", "p").collect()}
     assert prev == _plain(events, lambda w: F.lag("v").over(w), "p")
-    nxt = {r["id"]: r["n"] for r in ordered.next_value(events, ["g"], ["t", "id"], bucket(), "v", "n").collect()}
+    nxt = {r["id"]: r["n"] for r in ordered.next_value(events, ["g"], ["t", "id"], "v", "n").collect()}
     assert nxt == _plain(events, lambda w: F.lead("v").over(w), "n")
 
 
