@@ -3,18 +3,17 @@
 A payment is a double charge when an earlier payment (smaller payment_id)
 has the same patron, loan, kind, amount, currency, time and method, NULLs
 counting as equal. Payments are grouped by that signature (Spark's grouping
-treats NULL keys as equal) and ``applyInPandasWithState`` keeps, per
-signature, the payment ids seen so far -- one id for the common signature
-that occurs once, two for a double charge.
+treats NULL keys as equal) and ``applyInPandasWithState`` keeps one number
+per signature: the smallest payment id seen so far.
 
-Payments may arrive out of id order. Each micro-batch emits, for every
-signature it touches, the flags that are new or changed: a new payment that
-repeats an earlier one, or -- when a smaller id arrives late -- every
-payment of the signature against its new original. Flags are written per
-micro-batch and read back as the latest flag per payment, so the final
-table holds each double charge once with its smallest original. State and
-progress live in the checkpoint, so a restart neither loses nor repeats a
-flag.
+Each arriving payment above that smallest id is flagged against it. When a
+smaller id arrives late, the previous smallest id is flagged against the new
+one, and earlier flags reach the new original through it: the original of
+a payment is found by following flags until reaching an id that is not
+itself flagged (``read_double_charges``, a few rounds of pointer jumping).
+Every payment is flagged at most once, so the output is append-only; the
+file sink's log and the state live in the checkpoint, so a restart neither
+loses nor repeats a flag.
 """
 
 from __future__ import annotations
@@ -23,44 +22,48 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from relata.streaming import sinks
-
 SIGNATURE = ["patron_id", "loan_id", "kind", "amount", "currency", "paid_at", "method"]
 OUTPUT = T.StructType([T.StructField("payment_id", T.LongType()),
                        T.StructField("original_payment_id", T.LongType())])
-STATE = T.StructType([T.StructField("ids", T.ArrayType(T.LongType()))])
+STATE = T.StructType([T.StructField("first_id", T.LongType())])
 
 
 def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = set()
-    for b in batches:
-        arrived.update(int(v) for v in b["payment_id"])
-    seen = set(state.get[0]) if state.exists else set()
-    every = sorted(seen | arrived)
-    first = every[0]
-    state.update((every,))
-    if seen and first == min(seen):
-        flagged = sorted(i for i in arrived - seen if i > first)
-    else:
-        flagged = every[1:]
+    arrived = sorted({int(v) for b in batches for v in b["payment_id"]})
+    known = state.get[0] if state.exists else None
+    first = arrived[0] if known is None else min(known, arrived[0])
+    flagged = [i for i in arrived if i != first]
+    if known is not None and known != first:
+        flagged.append(known)
+    state.update((first,))
     if flagged:
         yield pd.DataFrame({"payment_id": flagged, "original_payment_id": [first] * len(flagged)})
 
 
 def flag_double_charges(stream: DataFrame, target: str, checkpoint: str,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Write (payment_id, original_payment_id) flags of each micro-batch below ``target``."""
+    """Append (payment_id, original_payment_id) flags to the Parquet table at ``target``."""
     flagged = (stream.select("payment_id", *SIGNATURE).groupBy(*SIGNATURE)
-               .applyInPandasWithState(_flag, OUTPUT, STATE, "update", GroupStateTimeout.NoTimeout))
-    writer = (flagged.writeStream.outputMode("update").foreachBatch(sinks.write_batches(target))
+               .applyInPandasWithState(_flag, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout))
+    writer = (flagged.writeStream.format("parquet").option("path", target).outputMode("append")
               .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
     return writer.start()
 
 
-def read_double_charges(spark: SparkSession, target: str) -> DataFrame:
-    """Each double charge once, with the smallest original seen."""
-    return sinks.latest_rows(sinks.read_batches(spark, target, OUTPUT), ["payment_id"])
+def read_double_charges(spark: SparkSession, target: str, max_rounds: int = 64) -> DataFrame:
+    """Each double charge once, with its smallest original."""
+    flags = spark.read.schema(OUTPUT).parquet(target)
+    current = flags
+    for _ in range(max_rounds):
+        hop = current.select(F.col("payment_id").alias("_p"), F.col("original_payment_id").alias("_o"))
+        if current.join(hop, current["original_payment_id"] == hop["_p"], "left_semi").isEmpty():
+            return current
+        current = (current.join(hop, current["original_payment_id"] == hop["_p"], "left")
+                   .select("payment_id", F.coalesce("_o", "original_payment_id").alias("original_payment_id"))
+                   .checkpoint())
+    raise RuntimeError(f"flag chains did not settle within {max_rounds} rounds")
