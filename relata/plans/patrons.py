@@ -81,6 +81,28 @@ def invalid_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
             .unionByName(bad(titles, "titles", "title_id", "isbn", isbn13_valid)))
 
 
+_DIGITS = "list_transform(string_split({s}, ''), lambda x: TRY_CAST(x AS INTEGER))"
+_LUHN_SUM = ("list_sum(list_transform(list_reverse(" + _DIGITS + "), lambda d, i: "
+             "CASE WHEN i % 2 = 0 THEN (CASE WHEN d * 2 > 9 THEN d * 2 - 9 ELSE d * 2 END) ELSE d END))")
+_ISBN_SUM = "list_sum(list_transform(" + _DIGITS + ", lambda d, i: CASE WHEN i % 2 = 1 THEN d ELSE 3 * d END))"
+
+INVALID_IDENTIFIERS_SQL = f"""
+WITH c AS (SELECT patron_id, card_number, substr(card_number, 2, 10) || substr(card_number, 13, 1) AS d
+           FROM patrons WHERE card_number IS NOT NULL),
+n AS (SELECT patron_id, national_id, replace(national_id, '/', '') AS b FROM patrons WHERE national_id IS NOT NULL),
+t AS (SELECT title_id, isbn, replace(isbn, '-', '') AS b FROM titles WHERE isbn IS NOT NULL)
+SELECT 'patrons' AS table_name, patron_id AS row_id, 'card_number' AS column_name, card_number AS value FROM c
+WHERE NOT (regexp_full_match(card_number, 'L[0-9]{{10}}-[0-9]') AND {_LUHN_SUM.format(s='d')} % 10 = 0)
+UNION ALL
+SELECT 'patrons', patron_id, 'national_id', national_id FROM n
+WHERE NOT (regexp_full_match(b, '[0-9]{{10}}') AND (TRY_CAST(b AS BIGINT) % 11 = 0
+           OR (TRY_CAST(substr(b, 1, 9) AS BIGINT) % 11 = 10 AND substr(b, 10, 1) = '0')))
+UNION ALL
+SELECT 'titles', title_id, 'isbn', isbn FROM t
+WHERE NOT (regexp_full_match(b, '[0-9]{{13}}') AND {_ISBN_SUM.format(s='b')} % 10 = 0)
+"""
+
+
 def cascade_delete_patrons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete closed patrons, their loans, reservations and payments, and rows tied to deleted loans.
 
