@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relata.session import checkpointed
+
 
 def star_edges(df: DataFrame, vertex: str, key_cols: list[str]) -> DataFrame:
     """Edges (src, dst) linking each vertex to the smallest vertex sharing its key."""
@@ -32,19 +34,19 @@ def star_edges(df: DataFrame, vertex: str, key_cols: list[str]) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(vertex, component) for every vertex in ``edges``; component = smallest vertex id."""
-    both = (edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-            .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-            .distinct().checkpoint())
-    labels = both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")).checkpoint()
+    both = checkpointed(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
+                        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
+                        .distinct())
+    labels = checkpointed(both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
     for _ in range(max_rounds):
         offered = (both.join(labels, both["b"] == labels["v"])
                    .select(F.col("a").alias("v"), F.col("label").alias("offer")))
         lowest = (labels.select("v", F.col("label").alias("offer")).unionByName(offered)
                   .groupBy("v").agg(F.min("offer").alias("label")))
         hop = lowest.select(F.col("v").alias("_v"), F.col("label").alias("_l"))
-        jumped = (lowest.join(hop, lowest["label"] == hop["_v"], "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
-                          .alias("label"))).checkpoint()
+        jumped = checkpointed(lowest.join(hop, lowest["label"] == hop["_v"], "left")
+                              .select("v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
+                                      .alias("label")))
         changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "v")
                    .filter(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped

@@ -22,9 +22,15 @@ KNOWN_OPS = ("I", "U", "D")
 
 
 def clean_feed(feed: DataFrame, seq: str = "change_id", op: str = "op",
-               ops: Sequence[str] = KNOWN_OPS) -> tuple[DataFrame, DataFrame]:
-    """(valid, quarantined): feed rows once per sequence number, split by known operation."""
+               ops: Sequence[str] = KNOWN_OPS, materialize=None) -> tuple[DataFrame, DataFrame]:
+    """(valid, quarantined): feed rows once per sequence number, split by known operation.
+
+    ``materialize`` (for example ``relata.session.checkpointed``) is applied
+    to the deduplicated feed when several later steps read it.
+    """
     once = feed.dropDuplicates([seq])
+    if materialize is not None:
+        once = materialize(once)
     known = F.coalesce(F.col(op).isin(*ops), F.lit(False))
     return once.filter(known), once.filter(~known)
 

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from relata.session import checkpointed
+
 _CLOSURE_SQL = """
 WITH RECURSIVE closure(node, ancestor, distance) AS (
     SELECT id, id, 0 FROM {nodes} WHERE id IS NOT NULL
@@ -31,7 +33,7 @@ def ancestors(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     The closure is checkpointed once, since reports read it more than once.
     """
     edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    return nodes.sparkSession.sql(_CLOSURE_SQL, nodes=edges).checkpoint()
+    return checkpointed(nodes.sparkSession.sql(_CLOSURE_SQL, nodes=edges))
 
 
 def depths_and_roots(nodes: DataFrame, id_col: str, parent_col: str,

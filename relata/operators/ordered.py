@@ -27,6 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from relata.session import checkpointed
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -37,7 +39,7 @@ def range_buckets(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """``df`` with ``_b``: the index of its range of (group, order), non-decreasing in order."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *_cols(group), *_cols(order))
-    return ranged.withColumn("_b", F.spark_partition_id()).checkpoint()
+    return checkpointed(ranged.withColumn("_b", F.spark_partition_id()))
 
 
 def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],

@@ -18,7 +18,7 @@ from pyspark.sql.window import Window
 
 from relata.functions.time import in_years, year_start
 from relata.operators import changes, checks
-from relata.session import work_path
+from relata.session import checkpointed, work_path
 from relata.sources import tables
 from relata.sources.schemas import ORDER_DECLARED, ORDER_MODEL, ORDER_STORED, ORDER_TABLES
 
@@ -499,7 +499,7 @@ def delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     names = ["customer", "orders", "lineitem"]
     t = {n: _t(spark, data_dir, n) for n in names}
     left = changes.delete_cascade(t, ORDER_MODEL, "customer", F.col("c_acctbal") < 0,
-                                  materialize=lambda df: df.checkpoint())
+                                  materialize=checkpointed)
     base = work_path(spark, "order-cascade")
     def task(n):
         return lambda: (t[n].count(), spark.read.parquet(tables.save(left[n], f"{base}/{n}")).count())

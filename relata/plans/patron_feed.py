@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from relata.functions.time import ntz
 from relata.operators import feeds, ordered
 from relata.plans.library import lib
-from relata.session import work_path
+from relata.session import checkpointed, work_path
 from relata.sources import tables
 
 SNAPSHOT_TIME = "2026-07-01 00:00:00"
@@ -70,7 +70,7 @@ def merge_patron_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     Feed rows with an unknown operation are written to a quarantine table
     beside it. The output is deterministic, so a rerun writes the same table.
     """
-    valid, quarantined = _feed(spark, data_dir)
+    valid, quarantined = feeds.clean_feed(lib(spark, data_dir, "patron_changes"), materialize=checkpointed)
     base = work_path(spark, "patrons-merged")
     tables.save(quarantined, f"{base}/quarantine")
     tables.save(merged_patrons(lib(spark, data_dir, "patrons"), valid), f"{base}/patrons")

@@ -16,7 +16,7 @@ from relata.functions.identifiers import card_number_valid, isbn13_valid, nation
 from relata.functions.text import normalize_code, normalize_email, normalize_name
 from relata.operators import changes, components
 from relata.plans.library import lib
-from relata.session import work_path
+from relata.session import checkpointed, work_path
 from relata.sources import tables
 from relata.sources.schemas import LIBRARY_MODEL
 
@@ -113,7 +113,7 @@ def cascade_delete_patrons(spark: SparkSession, data_dir: str) -> DataFrame:
     t = {n: lib(spark, data_dir, n) for n in names}
     left = changes.delete_cascade(t, LIBRARY_MODEL, "patrons",
                                   normalize_code(F.col("status")) == "closed",
-                                  materialize=lambda df: df.checkpoint())
+                                  materialize=checkpointed)
     base = work_path(spark, "patron-cascade")
     def task(n):
         return lambda: (t[n].count(), spark.read.parquet(tables.save(left[n], f"{base}/{n}")).count())

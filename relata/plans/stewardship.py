@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from relata.functions.time import ntz
 from relata.operators import changes, checks, evolution, profile
 from relata.plans.library import distinct_loans, lib
-from relata.session import work_path
+from relata.session import checkpointed, work_path
 from relata.sources import tables
 from relata.sources.schemas import LIBRARY_DECLARED, LIBRARY_MODEL, LIBRARY_TABLES
 
@@ -100,7 +100,7 @@ def quarantine_loans(spark: SparkSession, data_dir: str) -> DataFrame:
                              lib(spark, data_dir, "branches"))
     base = work_path(spark, "loans-quarantine")
     # Both outputs read one checkpointed split, so the loans are deduplicated once.
-    back = split.checkpoint()
+    back = checkpointed(split)
     tables.save(back.filter(F.col("accepted")).select(*LOAN_COLUMNS), f"{base}/accepted")
     tables.save(back.filter(~F.col("accepted")).select(*LOAN_COLUMNS, "reasons"), f"{base}/quarantined")
     accepted = spark.read.parquet(f"{base}/accepted").select(

@@ -74,3 +74,13 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A new, unique path below the shared folder for one job's output."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/relata-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def checkpointed(df):
+    """``df`` checkpointed to the shared checkpoint folder (eager).
+
+    Used to compute a result once when several later steps read it, and to
+    cut long lineage; a lost executor then recomputes from the checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -27,6 +27,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from relata.session import checkpointed
+
 SIGNATURE = ["patron_id", "loan_id", "kind", "amount", "currency", "paid_at", "method"]
 OUTPUT = T.StructType([T.StructField("payment_id", T.LongType()),
                        T.StructField("original_payment_id", T.LongType())])
@@ -63,7 +65,7 @@ def read_double_charges(spark: SparkSession, target: str, max_rounds: int = 64)
         hop = current.select(F.col("payment_id").alias("_p"), F.col("original_payment_id").alias("_o"))
         if current.join(hop, current["original_payment_id"] == hop["_p"], "left_semi").isEmpty():
             return current
-        current = (current.join(hop, current["original_payment_id"] == hop["_p"], "left")
-                   .select("payment_id", F.coalesce("_o", "original_payment_id").alias("original_payment_id"))
-                   .checkpoint())
+        current = checkpointed(
+            current.join(hop, current["original_payment_id"] == hop["_p"], "left")
+            .select("payment_id", F.coalesce("_o", "original_payment_id").alias("original_payment_id")))
     raise RuntimeError(f"flag chains did not settle within {max_rounds} rounds")
