@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from relata.streaming import sinks
+from relata.streaming.start import start
 
 
 def summarize_days(loans: DataFrame) -> DataFrame:
@@ -52,10 +53,8 @@ def maintain_daily_circulation(stream: DataFrame, store: str, summary: str, chec
                                trigger: dict | None = None) -> StreamingQuery:
     """Run ``refresh`` for every micro-batch of the loan stream."""
     spark = stream.sparkSession
-    writer = (stream.writeStream.foreachBatch(lambda b, i: refresh(spark, b, i, store, summary))
-              .option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    writer = stream.writeStream.foreachBatch(lambda b, i: refresh(spark, b, i, store, summary))
+    return start(writer, spark, checkpoint, trigger)
 
 
 def read_daily_circulation(spark: SparkSession, summary: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relata.functions.time import ntz
 from relata.streaming import sinks
+from relata.streaming.start import start
 
 DEFAULT_DELAY = "1 hour"
 
@@ -40,14 +41,8 @@ def distinct_arrivals(stream: DataFrame, delay: str = DEFAULT_DELAY) -> DataFram
             .drop("_arrived"))
 
 
-def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
-
-
 def ingest_loans(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                 delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                 delay: str = DEFAULT_DELAY, state_partitions: int | None = None) -> StreamingQuery:
     """Append each distinct loan once to the Parquet table at ``target``.
 
     The file sink commits each micro-batch in its metadata log together with
@@ -56,11 +51,11 @@ def ingest_loans(stream: DataFrame, target: str, checkpoint: str, trigger: dict
     """
     writer = distinct_arrivals(stream, delay).writeStream.format("parquet").option("path", target) \
         .outputMode("append")
-    return _start(writer, checkpoint, trigger)
+    return start(writer, stream.sparkSession, checkpoint, trigger, state_partitions)
 
 
 def hourly_branch_loans(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                        delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                        delay: str = DEFAULT_DELAY, state_partitions: int | None = None) -> StreamingQuery:
     """Maintain distinct loans per (branch_id, hour of lending).
 
     Counts live in Spark's state store; each micro-batch writes the groups it
@@ -71,7 +66,7 @@ def hourly_branch_loans(stream: DataFrame, target: str, checkpoint: str, trigger
               .groupBy("branch_id", F.date_trunc("hour", "loaned_at").alias("hour_start"))
               .agg(F.count(F.lit(1)).alias("loans")))
     writer = counts.writeStream.outputMode("update").foreachBatch(sinks.write_batches(target))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, stream.sparkSession, checkpoint, trigger, state_partitions)
 
 
 def read_hourly_branch_loans(spark: SparkSession, target: str) -> DataFrame:
@@ -81,14 +76,15 @@ def read_hourly_branch_loans(spark: SparkSession, target: str) -> DataFrame:
 
 
 def open_loans_per_branch(stream: DataFrame, target: str, checkpoint: str, as_of: str,
-                          trigger: dict | None = None, delay: str = DEFAULT_DELAY) -> StreamingQuery:
+                          trigger: dict | None = None, delay: str = DEFAULT_DELAY,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Maintain, per branch, loans with no return and those of them due before ``as_of``."""
     open_ = F.col("returned_at").isNull()
     counts = (distinct_arrivals(stream, delay).groupBy("branch_id")
               .agg(F.count_if(open_).alias("open_loans"),
                    F.count_if(open_ & (F.col("due_at") < ntz(as_of))).alias("overdue_loans")))
     writer = counts.writeStream.outputMode("update").foreachBatch(sinks.write_batches(target))
-    return _start(writer, checkpoint, trigger)
+    return start(writer, stream.sparkSession, checkpoint, trigger, state_partitions)
 
 
 def read_open_loans_per_branch(spark: SparkSession, target: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from relata.operators import feeds
 from relata.streaming import sinks
+from relata.streaming.start import start
 
 CHANGEABLE = ["first_name", "last_name", "email", "home_branch_id", "status"]
 
@@ -40,9 +41,7 @@ def apply_patron_feed(stream: DataFrame, changes: str, quarantine: str, checkpoi
         finally:
             batch.unpersist()
 
-    writer = (stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-              .trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    return start(stream.writeStream.foreachBatch(sink), stream.sparkSession, checkpoint, trigger)
 
 
 def current_patrons(spark: SparkSession, snapshot: DataFrame, changes: str) -> DataFrame:

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from relata.session import checkpointed
+from relata.streaming.start import start
 
 SIGNATURE = ["patron_id", "loan_id", "kind", "amount", "currency", "paid_at", "method"]
 OUTPUT = T.StructType([T.StructField("payment_id", T.LongType()),
@@ -47,14 +48,13 @@ def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[p
         yield pd.DataFrame({"payment_id": flagged, "original_payment_id": [first] * len(flagged)})
 
 
-def flag_double_charges(stream: DataFrame, target: str, checkpoint: str,
-                        trigger: dict | None = None) -> StreamingQuery:
+def flag_double_charges(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Append (payment_id, original_payment_id) flags to the Parquet table at ``target``."""
     flagged = (stream.select("payment_id", *SIGNATURE).groupBy(*SIGNATURE)
                .applyInPandasWithState(_flag, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout))
-    writer = (flagged.writeStream.format("parquet").option("path", target).outputMode("append")
-              .option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})))
-    return writer.start()
+    writer = flagged.writeStream.format("parquet").option("path", target).outputMode("append")
+    return start(writer, stream.sparkSession, checkpoint, trigger, state_partitions)
 
 
 def read_double_charges(spark: SparkSession, target: str, max_rounds: int = 64) -> DataFrame:
