@@ -22,10 +22,6 @@ from relata.session import checkpointed, work_path
 from relata.sources import tables
 from relata.sources.schemas import ORDER_DECLARED, ORDER_MODEL, ORDER_STORED, ORDER_TABLES
 
-ORDER_COLUMNS = ["o_orderkey", "o_custkey", "o_orderstatus", "o_totalprice", "o_orderdate",
-                 "o_orderpriority"]
-
-
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return tables.read_declared(spark, data_dir, name, ORDER_STORED[name])
 

@@ -41,7 +41,6 @@ NIDS = ["7801011234", "780101/1230", "000000/0000", "123", "abcdefghij", "995231
 
 
 def test_identifier_rules_match_python(spark):
-    rows = [(c, i, n) for c in CARDS for i in ISBNS[:1] for n in NIDS[:1]]
     df = spark.createDataFrame([(v,) for v in CARDS + ISBNS + NIDS] + [(None,)], "v string")
     got = {r["v"]: (r["c"], r["i"], r["n"]) for r in df.select(
         "v", card_number_valid(F.col("v")).alias("c"), isbn13_valid(F.col("v")).alias("i"),
@@ -53,7 +52,6 @@ def test_identifier_rules_match_python(spark):
         assert got[v][1] == isbn_ok(v), v
     for v in NIDS:
         assert got[v][2] == nid_ok(v), v
-    assert rows
 
 
 def test_invalid_identifiers_on_data(spark, root):

@@ -4,7 +4,6 @@ import contextlib
 import io
 
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relata.operators import evolution
