@@ -37,15 +37,23 @@ STATE = T.StructType([T.StructField("first_id", T.LongType())])
 
 
 def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    arrived = sorted({int(v) for b in batches for v in b["payment_id"]})
-    known = state.get[0] if state.exists else None
-    first = arrived[0] if known is None else min(known, arrived[0])
-    flagged = [i for i in arrived if i != first]
-    if known is not None and known != first:
-        flagged.append(known)
+    # One Arrow batch at a time: memory stays bounded however many payments share a signature.
+    first = state.get[0] if state.exists else None
+    for batch in batches:
+        ids = batch["payment_id"].astype("int64")
+        low = int(ids.min())
+        flagged, originals = [], []
+        if first is None or low < first:
+            if first is not None:
+                flagged.append(first)
+                originals.append(low)
+            first = low
+        rest = ids[ids != first].tolist()
+        flagged += rest
+        originals += [first] * len(rest)
+        if flagged:
+            yield pd.DataFrame({"payment_id": flagged, "original_payment_id": originals})
     state.update((first,))
-    if flagged:
-        yield pd.DataFrame({"payment_id": flagged, "original_payment_id": [first] * len(flagged)})
 
 
 def flag_double_charges(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
