@@ -66,6 +66,19 @@ def duplicate_patron_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
                     "cluster_size"))
 
 
+DUPLICATE_PATRON_CLUSTERS_SQL = f"""
+WITH RECURSIVE k AS (
+    SELECT patron_id, lower(trim(email)) AS e, {_NAME_NORM.format(c='first_name')} AS f,
+           {_NAME_NORM.format(c='last_name')} AS l, birth_date FROM patrons),
+e AS (SELECT a.patron_id AS a, b.patron_id AS b FROM k a JOIN k b ON a.e = b.e AND a.patron_id <> b.patron_id
+      UNION
+      SELECT a.patron_id, b.patron_id FROM k a JOIN k b
+      ON a.f = b.f AND a.l = b.l AND a.birth_date = b.birth_date AND a.patron_id <> b.patron_id),
+r(v, u) AS (SELECT a, a FROM e UNION SELECT r.v, e.b FROM r JOIN e ON e.a = r.u)
+SELECT v AS patron_id, MIN(u) AS cluster_id, COUNT(DISTINCT u) AS cluster_size FROM r GROUP BY v
+"""
+
+
 def invalid_identifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card numbers, ISBNs and national ids that fail their format or check digit."""
     patrons = lib(spark, data_dir, "patrons").select("patron_id", "card_number", "national_id")
