@@ -96,3 +96,11 @@ def test_scans_prune_columns_and_push_filters(spark, root):
     plan = _plan(circulation.top_borrowers_per_branch(spark, f"{root}/sf0.001"))
     assert "ReadSchema: struct<loan_id:bigint,patron_id:bigint,loaned_at:timestamp_ntz>" in plan
     assert "GreaterThanOrEqual(loaned_at,2026-01-01T00:00)" in plan
+
+
+def test_command_line_lists_every_batch_job():
+    from relata.__main__ import jobs
+    names = set(jobs())
+    assert {"revenue_by_nation", "quarantine_loans", "patron_history", "top_titles_per_branch"} <= names
+    assert not {"run_sql", "register_views"} & names
+    assert len(names) == 76
