@@ -1,12 +1,14 @@
 """Connected components of an undirected graph given as an edge list.
 
-Labels start as the vertex ids; each round sets every vertex's label to the
-smallest label among itself and its neighbours, then jumps each label to its
-own label's label. Rounds repeat until no label changes, so the result labels
-every vertex with the smallest id of its component. Each round is
-checkpointed to the session's shared checkpoint folder, which keeps the plan
-short and lets a lost executor recompute from the last round instead of the
-first.
+Each round rewires the edges in two steps. First every vertex links its
+larger neighbours to the smallest vertex it knows; then it links its smaller
+neighbours and itself to the smallest of them. Links never grow in number,
+and every component shrinks towards a star around its smallest vertex in a
+number of rounds that grows with the logarithm of its longest chain. A round
+that changes nothing ends the job, so there is no limit on the size of a
+component. Each round is checkpointed to the session's shared checkpoint
+folder, which keeps the plan short and lets a lost executor recompute from
+the last round instead of the first.
 
 Build edges as stars (every member of a group linked to the group's
 smallest id) rather than all pairs: a group of n rows then costs n edges.
@@ -32,24 +34,46 @@ def star_edges(df: DataFrame, vertex: str, key_cols: list[str]) -> DataFrame:
                  .filter(F.col("src") != F.col("dst")))
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(vertex, component) for every vertex in ``edges``; component = smallest vertex id."""
-    both = checkpointed(edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-                        .unionByName(edges.select(F.col("dst").alias("a"), F.col("src").alias("b")))
-                        .distinct())
-    labels = checkpointed(both.select(F.col("a").alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
-        offered = (both.join(labels, both["b"] == labels["v"])
-                   .select(F.col("a").alias("v"), F.col("label").alias("offer")))
-        lowest = (labels.select("v", F.col("label").alias("offer")).unionByName(offered)
-                  .groupBy("v").agg(F.min("offer").alias("label")))
-        hop = lowest.select(F.col("v").alias("_v"), F.col("label").alias("_l"))
-        jumped = checkpointed(lowest.join(hop, lowest["label"] == hop["_v"], "left")
-                              .select("v", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label")))
-                                      .alias("label")))
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "v")
-                   .filter(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a vertex to the smallest among the vertex and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    ends = both.select(F.col("high").alias("v"), F.col("low").alias("w"))
+    lowest = ends.groupBy("v").agg(F.min("w").alias("m")).select("v", F.least("v", "m").alias("m"))
+    return ends.filter("w > v").join(lowest, "v").select(F.col("w").alias("high"), F.col("m").alias("low")).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link a vertex and its smaller neighbours to the smallest of them."""
+    lowest = edges.groupBy("high").agg(F.min("low").alias("m"))
+    moved = edges.join(lowest, "high").filter("low != m").select(F.col("low").alias("high"), F.col("m").alias("low"))
+    return moved.unionByName(lowest.select("high", F.col("m").alias("low"))).distinct()
+
+
+def _state(edges: DataFrame) -> tuple:
+    """A digest of an edge set that does not depend on its order."""
+    part = F.xxhash64("high", "low")
+    return tuple(edges.agg(F.count("*"), F.bit_xor(part),
+                           F.sum(F.shiftright(part, 20)), F.sum(part.bitwiseAND((1 << 40) - 1))).first())
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(vertex, component) for every vertex in ``edges``; component = smallest vertex id.
+
+    ``edges`` has columns src and dst of one orderable type. Edges with a null
+    end are left out. A vertex whose only edge leads to itself is a component
+    of its own.
+    """
+    known = checkpointed(edges.select("src", "dst").filter("src IS NOT NULL AND dst IS NOT NULL").distinct())
+    links = checkpointed(known.filter("src != dst").select(F.greatest("src", "dst").alias("high"),
+                                                           F.least("src", "dst").alias("low")).distinct())
+    before = _state(links)
+    while before[0]:
+        links = checkpointed(_link_smaller(_link_larger(links)))
+        after = _state(links)
+        if after == before:
+            break
+        before = after
+    members = links.select(F.col("high").alias("vertex"), F.col("low").alias("component"))
+    return (members.unionByName(known.select(F.least("src", "dst").alias("vertex")).distinct()
+                                .join(members, "vertex", "left_anti")
+                                .select("vertex", F.col("vertex").alias("component"))))
