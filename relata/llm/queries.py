@@ -12,9 +12,12 @@ from pyspark.sql import functions as F
 
 from relata.llm.bpe import BpeCodec
 from relata.llm.exact_dedup import exact_groups
+from relata.llm.language_model import score_texts
 from relata.llm.mixing import mix_plan
 from relata.llm.quality import QualityModel
 from relata.llm.simhash import near_groups
+from relata.llm.warc import read_archives, write_archives
+from relata.session import work_path
 from relata.sources.tables import load
 
 
@@ -56,3 +59,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
     return mix_plan(load(spark, data_dir, "documents")).select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its probability under a language model; a tenth of the ids is held out from training."""
+    docs = load(spark, data_dir, "documents")
+    scored = score_texts(docs, docs.filter(fold("doc_id", 10) != 0)).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its record as read back from the archives that all pages are written to."""
+    folder = work_path(spark, "archives")
+    manifest = write_archives(load(spark, data_dir, "pages"), folder)
+    return read_archives(manifest, folder, with_payload=False).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
