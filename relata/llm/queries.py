@@ -10,6 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relata.llm import passages
 from relata.llm.bpe import BpeCodec
 from relata.llm.exact_dedup import exact_groups
 from relata.llm.language_model import score_texts
@@ -75,3 +76,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     manifest = write_archives(load(spark, data_dir, "pages"), folder)
     return read_archives(manifest, folder, with_payload=False).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that a document shares with an earlier one, in words from the text's start."""
+    return passages.repeated_passages(load(spark, data_dir, "documents")).withColumnsRenamed(
+        {"id": "doc_id", "other": "other_doc_id"})
