@@ -34,11 +34,12 @@ from relata.session import checkpointed
 END = np.uint64(0x5851F42D4C957F2D)
 SLICE_TOKENS = 150_000_000
 BLOCK_TOKENS = 200_000
-BITS_PER_ENTRY = 14
+BITS_PER_ENTRY = 12
 PROBES = 8
 STRENGTH = 1000.0
 ADDED = 0.1
 _HELD = 4_000_000
+_LOWER = np.uint64((1 << 32) - 1)
 
 
 def _tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,35 +88,33 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch], slices: int, blocks: int) -> Iterator[pa.RecordBatch]:
-    """Partial counts of pairs, one row for each block of each slice: lists of pairs and of counts."""
-    homes, keys = [], []
+    """Partial counts of pairs, one row for each block of each slice: lists of pairs and of counts.
+
+    The upper half of a pair's hash chooses the block, the lower half names the pair there.
+    """
+    held = []
 
     def flush() -> pa.RecordBatch:
-        table = np.concatenate([np.concatenate(homes)[None], np.concatenate(keys)[None]])
-        homes.clear()
-        keys.clear()
-        order = np.lexsort((table[1], table[0]))
-        home, pair = table[0][order], table[1][order]
-        first = np.flatnonzero(np.concatenate(([True], (pair[1:] != pair[:-1]) | (home[1:] != home[:-1]))))
-        counts = np.diff(np.append(first, len(pair))).astype(np.int32)
-        home, pair = home[first], pair[first]
+        found, counts = np.unique(np.concatenate(held), return_counts=True)
+        held.clear()
+        home = (found >> np.uint64(32)).astype(np.int64)
         block, at = np.unique(home, return_index=True)
         offsets = pa.array(np.append(at, len(home)).astype(np.int32))
         return pa.RecordBatch.from_arrays(
-            [pa.array((block // np.uint64(blocks)).astype(np.int32)), pa.array((block % np.uint64(blocks)).astype(np.int32)),
-             pa.ListArray.from_arrays(offsets, pa.array(pair.view(np.int64))),
-             pa.ListArray.from_arrays(offsets, pa.array(counts))], ["slice", "block", "pairs", "counts"])
+            [pa.array((block // blocks).astype(np.int32)), pa.array((block % blocks).astype(np.int32)),
+             pa.ListArray.from_arrays(offsets, pa.array(found.astype(np.uint32).view(np.int32))),
+             pa.ListArray.from_arrays(offsets, pa.array(counts.astype(np.int32)))], ["slice", "block", "pairs", "counts"])
 
     for batch in batches:
         texts = column_bytes(batch.column(0))
         for a, b in chunks(texts):
             tokens = _tokens(texts[a:b])[0]
             pairs = _pairs(tokens)
-            homes.append((_share(tokens, slices) * blocks + _share(pairs, blocks)).astype(np.uint64))
-            keys.append(pairs)
-            if sum(map(len, keys)) > _HELD:
+            home = (_share(tokens, slices) * blocks + _share(pairs, blocks)).astype(np.uint64)
+            held.append(home << np.uint64(32) | pairs & _LOWER)
+            if sum(map(len, held)) > _HELD:
                 yield flush()
-    if keys:
+    if held:
         yield flush()
 
 
@@ -127,7 +126,7 @@ def _positions(pairs: np.ndarray, level: int, probe: int, bits: np.ndarray) -> n
 def _fill_block(parts: pa.Table) -> pa.Table:
     """The part of the filter that holds one block's pairs."""
     lists = [parts.column(name).combine_chunks().flatten().to_numpy() for name in ("pairs", "counts")]
-    pairs, counts = _summed([lists[0].view(np.uint64)], [lists[1]])
+    pairs, counts = _summed([lists[0].view(np.uint32).astype(np.uint64)], [lists[1]])
     levels = np.log2(counts).astype(np.int64)
     bits = np.uint64(64 * math.ceil((levels + 1).sum() * BITS_PER_ENTRY / 64))
     table = np.zeros(int(bits), dtype=np.uint8)
@@ -141,7 +140,7 @@ def _fill_block(parts: pa.Table) -> pa.Table:
 def _pair_counts(model: dict[str, np.ndarray], pairs: np.ndarray, blocks: int) -> np.ndarray:
     """Quantised counts of pairs, read from the filter level by level; 0 for pairs never seen."""
     counts = np.zeros(len(pairs))
-    block = _share(pairs, blocks)
+    block, pairs = _share(pairs, blocks), pairs & _LOWER
     bits, start = model["bits"][block], model["starts"][block]
     left, level = np.flatnonzero(bits), 0
     while len(left):
@@ -202,7 +201,7 @@ def score_texts(docs: DataFrame, training: DataFrame, strength: float = STRENGTH
     blocks = max(1, math.ceil(total / slices / block_tokens))
     filters = checkpointed(
         lessons.mapInArrow(partial(_count_pairs, slices=slices, blocks=blocks),
-                           "slice int, block int, pairs array<long>, counts array<int>")
+                           "slice int, block int, pairs array<int>, counts array<int>")
         .groupBy("slice", "block").applyInArrow(_fill_block, "slice int, block int, bits binary"))
 
     source = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"),
