@@ -114,9 +114,8 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Of equal texts the row with the largest id stays. The table is taken in
     as two batches, split by a hash of the id: the first becomes a snapshot,
-    the second is screened against it. Rows that share an id, nulls included,
-    are kept or dropped together; null ids stay only where no equal text has
-    an id. An empty table gives an empty result.
+    the second is screened against it. Null ids are
+    kept only where no equal text has an id. An empty table gives an empty result.
     """
     spark: SparkSession = docs.sparkSession
     second = F.pmod(F.xxhash64(F.col(id_col)), F.lit(2)) == 1
@@ -139,6 +138,10 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts: the one with the largest id."""
-    dropped = exact_groups(docs, id_col, text_col).filter(~F.col("kept")).select(F.col("id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    """``docs`` with one document of each group of equal texts: the one with the largest id.
+
+    Rows that share an id, nulls included, all stay if one of them does.
+    """
+    dropped = (exact_groups(docs, id_col, text_col).groupBy(F.col("id").alias("_dropped"))
+               .agg(F.bool_or("kept").alias("_stays")).filter(~F.col("_stays")))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")

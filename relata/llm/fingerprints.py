@@ -54,9 +54,12 @@ class PrefixHashes:
 
     def spans(self, starts, ends) -> np.ndarray:
         """Hashes of the spans from ``starts`` up to ``ends``, equal for equal spans wherever they stand."""
-        first, second = ((sums[ends] + np.uint64(prime) - sums[starts]) % np.uint64(prime) * back[starts]
-                         % np.uint64(prime) for sums, back, prime in zip(self.sums, self.back, PRIMES))
-        return first << np.uint64(31) | second
+        parts = []
+        for sums, back, prime in zip(self.sums, self.back, PRIMES):
+            gap = sums[ends] - sums[starts]  # wraps around below zero, which sets the top bit
+            gap = gap + (gap >> np.uint64(63)) * np.uint64(prime)
+            parts.append(gap * back[starts] % np.uint64(prime))
+        return parts[0] << np.uint64(31) | parts[1]
 
 
 def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
@@ -64,7 +67,7 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     low, high = 0, min(a.size - i, b.size - j)
     while low < high:
         middle = (low + high + 1) // 2
-        if a.spans(i, i + middle) == b.spans(j, j + middle):
+        if a.spans([i], [i + middle]) == b.spans([j], [j + middle]):
             low = middle
         else:
             high = middle - 1

@@ -90,33 +90,26 @@ def _thresholds(rows: DataFrame, targets: DataFrame) -> DataFrame:
 
 def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeats: float = 3,
              id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Every row of ``docs`` with its words, its source's words and target, and how often the mix takes it.
-
-    Adds ``size`` (words of the text), ``source_size``, ``target`` and
-    ``times`` (0 or more); columns of ``docs`` under those names are
-    replaced. Null and empty texts have no words, a null source is a source
-    of its own, and an empty table gives an empty result. Rows equal in id
-    and text are taken or left together. A source misses its target by less
-    than one document. Reruns give the same mix.
+    """How often the mix takes each row of ``docs``.
+
+    Returns row (a struct of the row's columns), size (words of the text),
+    source_size and target (words of its source), and times (0 or more).
+    Null and empty texts have no words, a null source is a source of its own,
+    and an empty table gives an empty result. Rows equal in id and text are
+    taken or left together. A source misses its target by less than one
+    document. Reruns give the same mix.
     """
-    docs = docs.drop("size", "source_size", "target", "times")
-    ticket = _ticket(docs, id_col, text_col)
-    rows = checkpointed(docs.select(F.col(source_col).alias("source"), word_count(docs[text_col]).alias("size"),
-                                    ticket.alias("ticket")))
+    source = docs.select(F.struct("*").alias("row"), docs[source_col].alias("source"),
+                         word_count(docs[text_col]).alias("size"), _ticket(docs, id_col, text_col).alias("ticket"))
+    rows = checkpointed(source.select("source", "size", "ticket"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     plan = _thresholds(rows, checkpointed(source_targets(sizes, weights, max_repeats)))
-    plan = plan.withColumnRenamed("source", "_source")
-    return (docs.withColumn("size", word_count(docs[text_col])).withColumn("_ticket", ticket)
-            .join(plan, F.col(source_col).eqNullSafe(F.col("_source")))
-            .withColumn("times", F.col("copies") + ((F.col("_ticket") < F.col("below"))
-                                                      | F.coalesce(F.col("_ticket") == F.col("besides"), F.lit(False)))
-                        .cast("long"))
-            .drop("_ticket", "_source", "copies", "below", "besides"))
+    more = (F.col("ticket") < F.col("below")) | F.coalesce(F.col("ticket") == F.col("besides"), F.lit(False))
+    return (source.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
+            .select("row", "size", "source_size", "target", (F.col("copies") + more.cast("long")).alias("times")))
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:
     """The rows of the mix under the columns of ``docs``; a document taken several times comes as several rows."""
-    plan = mix_plan(docs, **options)
-    return (plan.filter("times > 0")
-            .withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int"))))
-            .select(*docs.columns))
+    taken = mix_plan(docs, **options).filter("times > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("row.*")

@@ -101,8 +101,8 @@ def training_sample(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROW
     chosen = (labels.filter(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull())
               .groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(rows))
-    found = (docs.join(F.broadcast(chosen), docs[id_col] == chosen["_id"])
-             .select("_id", F.col(text_col).alias("_text"), "_label").orderBy("_id", "_text").toArrow())
+    found = (docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(F.broadcast(chosen), "_id")
+             .orderBy("_id", "_text").toArrow())
     return column_bytes(found["_text"].combine_chunks()), found["_label"].to_numpy().astype(np.float32)
 
 

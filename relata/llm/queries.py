@@ -59,7 +59,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its words, its source's words and target, and the words that the mix takes from it."""
     return mix_plan(load(spark, data_dir, "documents")).select(
-        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
+        "row.doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"))
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:

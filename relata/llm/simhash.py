@@ -141,8 +141,9 @@ def without_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id
                         text_col: str = "text") -> DataFrame:
     """``docs`` with one document of each component: the one with the smallest id.
 
-    Rows that share an id, nulls included, are kept or dropped together.
+    Rows that share an id, nulls included, all stay if one of them does.
     """
     groups = near_groups(docs, shingle, max_bits, id_col, text_col)
-    dropped = groups.filter(~F.col("id").eqNullSafe(F.col("component_id"))).select(F.col("id").alias("_dropped"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(F.col("_dropped")), "left_anti")
+    stays = F.bool_or(F.col("id").eqNullSafe(F.col("component_id")))
+    dropped = groups.groupBy(F.col("id").alias("_dropped")).agg(stays.alias("_stays")).filter(~F.col("_stays"))
+    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
