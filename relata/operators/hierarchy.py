@@ -1,9 +1,9 @@
 """Trees stored as parent references (``id``, ``parent_id``).
 
 ``ancestors`` returns the closure: one row per (node, ancestor) with the
-distance between them, the node itself at distance 0. It is one recursive
-common table expression, which Spark runs as a loop of joins, one per level
-of the tree; a cycle stops it at Spark's recursion limit with an error.
+distance between them, the node itself at distance 0. Each step joins the
+known closure behind a jump twice as long as the last one, so a tree of any
+depth takes a number of joins that grows with the logarithm of the depth.
 Facts are aggregated per node before they meet the closure, so the closure
 joins one row per node, not one per fact.
 """
@@ -15,25 +15,33 @@ from pyspark.sql import functions as F
 
 from relata.session import checkpointed
 
-_CLOSURE_SQL = """
-WITH RECURSIVE closure(node, ancestor, distance) AS (
-    SELECT id, id, 0 FROM {nodes} WHERE id IS NOT NULL
-    UNION ALL
-    SELECT c.node, e.parent, c.distance + 1
-    FROM closure c JOIN {nodes} e ON e.id = c.ancestor
-    WHERE e.parent IS NOT NULL
-)
-SELECT DISTINCT node, ancestor, distance FROM closure
-"""
+
+class CycleError(ValueError):
+    """A node is its own ancestor."""
 
 
 def ancestors(nodes: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """(node, ancestor, distance) for every node and each of its ancestors, itself included.
 
-    The closure is checkpointed once, since reports read it more than once.
+    A parent that is not a node itself counts as an ancestor without parent.
+    Raises CycleError when the references form a cycle.
     """
-    edges = nodes.select(F.col(id_col).alias("id"), F.col(parent_col).alias("parent"))
-    return checkpointed(nodes.sparkSession.sql(_CLOSURE_SQL, nodes=edges))
+    edges = checkpointed(nodes.select(F.col(id_col).alias("node"), F.col(parent_col).alias("to"))
+                         .filter("node IS NOT NULL").distinct())
+    jumps = edges.filter("to IS NOT NULL")
+    every = edges.select("node").unionByName(jumps.select(F.col("to").alias("node"))).distinct()
+    known = every.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
+    length, most = 1, every.count()
+    while not jumps.isEmpty():
+        if length > most:
+            raise CycleError(f"{parent_col} leads from a node back to itself")
+        behind = known.withColumnRenamed("node", "to")
+        further = jumps.join(behind, "to").select("node", "ancestor", (F.col("distance") + length).alias("distance"))
+        known = checkpointed(known.unionByName(further).distinct())
+        onward = jumps.select(F.col("node").alias("to"), F.col("to").alias("end"))
+        jumps = checkpointed(jumps.join(onward, "to").select("node", F.col("end").alias("to")).distinct())
+        length *= 2
+    return known.join(edges.select("node").distinct(), "node", "left_semi")
 
 
 def depths_and_roots(nodes: DataFrame, id_col: str, parent_col: str,

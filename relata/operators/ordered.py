@@ -22,6 +22,8 @@ same buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,14 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def _with_bucket(rows: DataFrame, buckets: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Join per-bucket values to the rows of their bucket; NULL is a group like any other."""
+    keys = [*group, "_b"]
+    other = buckets.withColumnsRenamed({k: f"_key_{k}" for k in keys})
+    match = reduce(and_, (rows[k].eqNullSafe(other[f"_key_{k}"]) for k in keys))
+    return rows.join(other, match).drop(*[f"_key_{k}" for k in keys])
+
+
 def range_buckets(df: DataFrame, group: Sequence[str], order: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
     """``df`` with ``_b``: the index of its range of (group, order), non-decreasing in order."""
@@ -51,7 +61,7 @@ def position_in_group(df: DataFrame, group: Sequence[str], order: Sequence[str],
     sizes = b.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*group, "_b", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
-    joined = ranked.join(offsets, [*group, "_b"])
+    joined = _with_bucket(ranked, offsets, group)
     return joined.withColumn(name, (F.col("_off") + F.col("_r")).cast("int")).drop("_b", "_r", "_off")
 
 
@@ -65,7 +75,7 @@ def running_sum(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     totals = b.groupBy(*group, "_b").agg(F.sum(value).alias("_t"))
     before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*group, "_b", F.sum("_t").over(before).alias("_off"))
-    joined = partial.join(offsets, [*group, "_b"])
+    joined = _with_bucket(partial, offsets, group)
     total = F.when(F.col("_off").isNull(), F.col("_s")).otherwise(F.col("_off") + F.col("_s"))
     return joined.withColumn(name, total).drop("_b", "_s", "_off")
 
@@ -85,7 +95,7 @@ def previous_value(df: DataFrame, group: Sequence[str], order: Sequence[str], va
         F.max(F.struct(*_cols(order), F.col(value).alias("_v"))).alias("_last"))
     across = Window.partitionBy(*group).orderBy("_b")
     carried = last.select(*group, "_b", F.lag(F.col("_last._v")).over(across).alias("_carry"))
-    joined = lagged.join(carried, [*group, "_b"])
+    joined = _with_bucket(lagged, carried, group)
     prev = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_p"))
     return joined.withColumn(name, prev).drop("_b", "_p", "_first", "_carry")
 
@@ -101,7 +111,7 @@ def next_value(df: DataFrame, group: Sequence[str], order: Sequence[str], value:
         F.min(F.struct(*_cols(order), F.col(value).alias("_v"))).alias("_first"))
     across = Window.partitionBy(*group).orderBy("_b")
     carried = first.select(*group, "_b", F.lead(F.col("_first._v")).over(across).alias("_carry"))
-    joined = led.join(carried, [*group, "_b"])
+    joined = _with_bucket(led, carried, group)
     nxt = F.when(F.col("_last"), F.col("_carry")).otherwise(F.col("_n"))
     return joined.withColumn(name, nxt).drop("_b", "_n", "_last", "_carry")
 

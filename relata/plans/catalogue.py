@@ -8,7 +8,7 @@ tree, so the closure never meets raw loan rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.functions.sketches import distinct_estimate
@@ -151,7 +151,7 @@ def loan_duration_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     per_day = F.lit(float(SECONDS_PER_DAY * MICROS_PER_SECOND))
     return (joined.join(titles, "title_id").groupBy("genre_id")
             .agg(F.count(F.lit(1)).alias("loans"),
-                 (F.sum(us) / F.count(F.lit(1)) / per_day).alias("avg_days"),
+                 (F.sum(us.cast("decimal(28,0)")).cast("double") / F.count(F.lit(1)) / per_day).alias("avg_days"),
                  (F.max(us) / per_day).alias("max_days")))
 
 
@@ -331,35 +331,35 @@ EXPORT_TIME = "2027-01-01 00:00:00"
 def copy_utilisation(spark: SparkSession, data_dir: str, as_of: str = EXPORT_TIME) -> DataFrame:
     """Per copy with a known acquisition date: days on loan, days held, and their ratio, up to ``as_of``.
 
-    A loan counts from loaned_at to returned_at, or to ``as_of`` while open;
-    loans returned before they were lent count zero. Repeats are dropped and
-    loans summed per copy with aggregates that combine within each partition
-    before the shuffle.
+    A loan counts from loaned_at to returned_at, to the copy's next loan or to
+    ``as_of``, whichever comes first, and never from before the acquisition,
+    so the ratio lies between 0 and 1.
     """
-    end = F.least(F.coalesce(F.col("returned_at"), ntz(as_of)), ntz(as_of))
-    us = F.greatest(micros_between(F.col("loaned_at"), end), F.lit(0))
-    per_copy = (lib(spark, data_dir, "loans").select("loan_id", "copy_id", "loaned_at", "returned_at")
-                .filter(F.col("loaned_at") < ntz(as_of))
-                .dropDuplicates(["loan_id"])
-                .groupBy("copy_id").agg(F.count(F.lit(1)).alias("loans"), F.sum(us).alias("_us")))
     copies = (lib(spark, data_dir, "copies").filter(F.col("acquired_on").isNotNull())
-              .select("copy_id", "branch_id", "acquired_on"))
+              .select("copy_id", "branch_id", F.col("acquired_on").cast("timestamp_ntz").alias("_from")))
+    loans = (lib(spark, data_dir, "loans").select("loan_id", "copy_id", "loaned_at", "returned_at")
+             .filter(F.col("loaned_at") < ntz(as_of)).distinct())
+    following = F.lead("loaned_at").over(Window.partitionBy("copy_id").orderBy("loaned_at", "loan_id"))
+    end = F.least(F.col("returned_at"), following, ntz(as_of))
+    us = F.greatest(micros_between(F.greatest("loaned_at", "_from"), F.col("_end")), F.lit(0))
+    per_copy = (loans.withColumn("_end", end).join(copies.select("copy_id", "_from"), "copy_id")
+                .groupBy("copy_id").agg(F.count(F.lit(1)).alias("loans"), F.sum(us).alias("_us")))
     per_day = F.lit(float(SECONDS_PER_DAY * MICROS_PER_SECOND))
-    held_us = micros_between(F.col("acquired_on").cast("timestamp_ntz"), ntz(as_of))
-    joined = copies.join(per_copy, "copy_id", "left")
-    on_loan = F.coalesce(F.col("_us"), F.lit(0)) / per_day
-    held = held_us / per_day
-    return joined.select("copy_id", "branch_id", F.coalesce(F.col("loans"), F.lit(0)).cast("bigint").alias("loans"),
-                         on_loan.alias("days_on_loan"), held.alias("days_held"),
-                         F.when(held_us > 0, on_loan / held).alias("utilisation"))
+    held_us = micros_between(F.col("_from"), ntz(as_of))
+    on_loan, held = F.coalesce(F.col("_us"), F.lit(0)) / per_day, held_us / per_day
+    return copies.join(per_copy, "copy_id", "left").select(
+        "copy_id", "branch_id", F.coalesce(F.col("loans"), F.lit(0)).cast("bigint").alias("loans"),
+        on_loan.alias("days_on_loan"), held.alias("days_held"), F.when(held_us > 0, on_loan / held).alias("utilisation"))
 
 
 COPY_UTILISATION_SQL = """
-WITH l AS (SELECT copy_id, COUNT(*) AS loans,
-                  SUM(GREATEST(date_diff('microsecond', loaned_at,
-                      LEAST(COALESCE(returned_at, TIMESTAMP '2027-01-01 00:00:00'), TIMESTAMP '2027-01-01 00:00:00')), 0)) AS us
-           FROM (SELECT DISTINCT loan_id, copy_id, loaned_at, returned_at FROM loans
-                 WHERE loaned_at < TIMESTAMP '2027-01-01 00:00:00') GROUP BY 1),
+WITH d AS (SELECT DISTINCT loan_id, copy_id, loaned_at, returned_at FROM loans
+           WHERE loaned_at < TIMESTAMP '2027-01-01 00:00:00'),
+     n AS (SELECT *, LEAD(loaned_at) OVER (PARTITION BY copy_id ORDER BY loaned_at, loan_id) AS following FROM d),
+     l AS (SELECT copy_id, COUNT(*) AS loans,
+                  SUM(GREATEST(date_diff('microsecond', GREATEST(loaned_at, CAST(acquired_on AS TIMESTAMP)),
+                      LEAST(returned_at, following, TIMESTAMP '2027-01-01 00:00:00')), 0)) AS us
+           FROM n JOIN copies USING (copy_id) WHERE acquired_on IS NOT NULL GROUP BY 1),
      c AS (SELECT copy_id, branch_id, date_diff('microsecond', CAST(acquired_on AS TIMESTAMP), TIMESTAMP '2027-01-01 00:00:00') AS held
            FROM copies WHERE acquired_on IS NOT NULL)
 SELECT c.copy_id, c.branch_id, COALESCE(l.loans, 0) AS loans, COALESCE(l.us, 0) / 86400000000.0 AS days_on_loan,

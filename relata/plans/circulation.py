@@ -292,7 +292,7 @@ def reservation_fulfillment_time(spark: SparkSession, data_dir: str) -> DataFram
     # Exact integer sums, divided once, so the mean does not depend on summation order.
     return (res.join(loans, "loan_id").groupBy("pickup_branch_id")
             .agg(F.count(F.lit(1)).alias("fulfilled"),
-                 (F.sum(wait_us) / F.count(F.lit(1)) / per_hour).alias("avg_wait_hours"),
+                 (F.sum(wait_us.cast("decimal(28,0)")).cast("double") / F.count(F.lit(1)) / per_hour).alias("avg_wait_hours"),
                  (F.max(wait_us) / per_hour).alias("max_wait_hours")))
 
 

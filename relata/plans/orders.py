@@ -63,9 +63,13 @@ UNION ALL SELECT 'lineitem', COUNT(*) FROM lineitem
 
 
 def save_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write orders partitioned by status to a new path, read it back, count rows per status."""
-    path = tables.save(_t(spark, data_dir, "orders"), work_path(spark, "orders-by-status"),
-                       partition_by=["o_orderstatus"])
+    """Write orders partitioned by status to a new path, read it back, count rows per status.
+
+    A folder name can't tell an empty status from a missing one, so the
+    partition column is a copy and the files keep the status itself.
+    """
+    orders = _t(spark, data_dir, "orders").withColumn("status_folder", F.col("o_orderstatus"))
+    path = tables.save(orders, work_path(spark, "orders-by-status"), partition_by=["status_folder"])
     back = spark.read.schema(ORDER_STORED["orders"]).parquet(path)
     return back.groupBy("o_orderstatus").agg(F.count(F.lit(1)).alias("n"))
 

@@ -51,3 +51,21 @@ def test_tree_cycle_fails(spark):
     nodes = spark.createDataFrame([(1, 2), (2, 1)], "id int, parent int")
     with pytest.raises(Exception):
         hierarchy.ancestors(nodes, "id", "parent").collect()
+
+
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 3000).selectExpr("id AS src", "id + 1 AS dst")
+    got = components.connected_components(edges)
+    assert got.count() == 3000 and got.select("component").distinct().collect() == [(1,)]
+
+
+def test_tree_of_many_levels(spark):
+    nodes = spark.range(300).selectExpr("id", "CASE WHEN id > 0 THEN id - 1 END AS parent")
+    deepest = hierarchy.ancestors(nodes, "id", "parent").filter("node = 299")
+    assert {(r.ancestor, r.distance) for r in deepest.collect()} == {(i, 299 - i) for i in range(300)}
+
+
+def test_cycle_is_reported(spark):
+    nodes = spark.createDataFrame([(1, 2), (2, 1)], "id int, parent int")
+    with pytest.raises(hierarchy.CycleError):
+        hierarchy.ancestors(nodes, "id", "parent")
