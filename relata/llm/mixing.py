@@ -18,6 +18,7 @@ from relata.session import checkpointed
 WORD = r"[^\x20\x09-\x0D]+"
 DIGIT_BITS = 10
 DIGITS = 4
+BROADCAST_SOURCES = 50_000
 
 
 def word_count(text: Column) -> Column:
@@ -103,7 +104,9 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
                          word_count(docs[text_col]).alias("size"), _ticket(docs, id_col, text_col).alias("ticket"))
     rows = checkpointed(source.select("source", "size", "ticket"))
     sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    plan = _thresholds(rows, checkpointed(source_targets(sizes, weights, max_repeats)))
+    plan = checkpointed(_thresholds(rows, checkpointed(source_targets(sizes, weights, max_repeats))))
+    if plan.count() <= BROADCAST_SOURCES:  # a few MB at most; documents then stay where they are
+        plan = F.broadcast(plan)
     more = (F.col("ticket") < F.col("below")) | F.coalesce(F.col("ticket") == F.col("besides"), F.lit(False))
     return (source.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .select("row", "size", "source_size", "target", (F.col("copies") + more.cast("long")).alias("times")))
