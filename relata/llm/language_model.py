@@ -211,14 +211,15 @@ def score_texts(docs: DataFrame, training: DataFrame, strength: float = STRENGTH
     for part in range(slices):
         table = words.filter(home == part).toArrow()
         tokens = table["token"].to_numpy().view(np.uint64)
-        order = np.argsort(tokens)
+        order, counts = np.argsort(tokens), table["n"].to_numpy()
+        counts = counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
         made = filters.filter(F.col("slice") == part).toArrow()
         sizes, starts = np.zeros(blocks, dtype=np.uint64), np.zeros(blocks, dtype=np.int64)
         held = made["bits"].to_pylist()
         lengths = np.array([len(b) for b in held], dtype=np.int64)
         block = made["block"].to_numpy()
         sizes[block], starts[block] = 8 * lengths, np.cumsum(lengths) - lengths
-        name = publish(spark, {"tokens": tokens[order], "counts": table["n"].to_numpy()[order], "bits": sizes,
+        name = publish(spark, {"tokens": tokens[order], "counts": counts[order], "bits": sizes,
                                "starts": starts, "filter": np.frombuffer(b"".join(held), dtype=np.uint8)})
         scored = source.mapInArrow(
             partial(_score, name=name, part=part, slices=slices, blocks=blocks, total=total, distinct=distinct,
