@@ -14,8 +14,6 @@ that begin before the text count too, so short texts can be told apart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -28,6 +26,8 @@ PRIMES = (2147483647, 2147483629)
 BASES = (1_000_003, 1_181_783_497)
 SPAN = 16
 RANGES = 64
+COMPARED = T.StructType([T.StructField("fingerprints", T.ArrayType(T.StringType())),
+                         T.StructField("common_prefixes", T.ArrayType(T.LongType()))])
 _tables: dict[tuple[int, int], np.ndarray] = {}
 
 
@@ -52,14 +52,18 @@ class PrefixHashes:
             self.sums.append(np.concatenate(([0], np.cumsum(terms) % np.uint64(prime))).astype(np.uint64))
             self.back.append(_powers(pow(base, -1, prime), prime, self.size + 1))
 
-    def spans(self, starts, ends) -> np.ndarray:
-        """Hashes of the spans from ``starts`` up to ``ends``, equal for equal spans wherever they stand."""
-        parts = []
-        for sums, back, prime in zip(self.sums, self.back, PRIMES):
-            gap = sums[ends] - sums[starts]  # wraps around below zero, which sets the top bit
-            gap = gap + (gap >> np.uint64(63)) * np.uint64(prime)
-            parts.append(gap * back[starts] % np.uint64(prime))
-        return parts[0] << np.uint64(31) | parts[1]
+    def span(self, start: int, end: int) -> tuple[int, ...]:
+        """The hash of one span, equal for equal spans wherever they stand."""
+        return tuple((int(sums[end]) - int(sums[start])) * int(back[start]) % prime
+                     for sums, back, prime in zip(self.sums, self.back, PRIMES))
+
+    def windows(self, size: int) -> np.ndarray:
+        """Hashes, under the first prime, of the ``size`` code points before every position, or as many as there are."""
+        ends = np.arange(1, self.size + 1)
+        starts, sums, prime = np.maximum(ends - size, 0), self.sums[0], np.uint64(PRIMES[0])
+        gap = sums[1:] - sums[starts]  # wraps around below zero, which sets the top bit
+        gap += (gap >> np.uint64(63)) * prime
+        return gap * self.back[0][starts] % prime
 
 
 def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
@@ -67,45 +71,50 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     low, high = 0, min(a.size - i, b.size - j)
     while low < high:
         middle = (low + high + 1) // 2
-        if a.spans([i], [i + middle]) == b.spans([j], [j + middle]):
+        if a.span(i, i + middle) == b.span(j, j + middle):
             low = middle
         else:
             high = middle - 1
     return low
 
 
-def sketch(text: str) -> bytes:
+def sketch(text: PrefixHashes) -> bytes:
     """The 64 bytes of a text's fingerprint; the empty text has zeros."""
-    if not text:
+    if not text.size:
         return bytes(RANGES)
-    ends = np.arange(1, len(text) + 1)
-    hashes = np.sort(mix(PrefixHashes(text).spans(np.maximum(ends - SPAN, 0), ends)))
+    hashes = np.sort(mix(text.windows(SPAN)))
     ranges = np.arange(RANGES, dtype=np.uint64) << np.uint64(58)
     # A range without a span borrows from the next one that has any.
     return (hashes[np.searchsorted(hashes, ranges) % len(hashes)] >> np.uint64(40)).astype(np.uint8).tobytes()
 
 
-@F.arrow_udf(T.StringType())
-def _fingerprint(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for column in columns:
-        yield pa.array([sketch(t or "").hex() for t in column.to_pylist()], pa.string())
+@F.arrow_udf(COMPARED)
+def _compared(*columns: pa.Array) -> pa.Array:
+    held, fingerprints, prefixes = {}, [], []
+    for row in zip(*columns):
+        texts = [t.as_py() or "" for t in row]
+        # Each text with its prefix arrays and fingerprint; those of the row before serve again.
+        held = {t: held.get(t) or (hashes := PrefixHashes(t), sketch(hashes).hex()) for t in texts}
+        fingerprints.append([held[t][1] for t in texts])
+        prefixes.append([common_extension(held[texts[0]][0], 0, held[t][0], 0) for t in texts[1:]])
+    return pa.StructArray.from_arrays(
+        [pa.array(fingerprints, pa.list_(pa.string())), pa.array(prefixes, pa.list_(pa.int64()))],
+        ["fingerprints", "common_prefixes"])
 
 
-@F.arrow_udf(T.LongType())
-def _common_prefix(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for left, right in columns:
-        yield pa.array([common_extension(PrefixHashes(a or ""), 0, PrefixHashes(b or ""), 0)
-                        for a, b in zip(left.to_pylist(), right.to_pylist())], pa.int64())
+def compared(text: Column, *others: Column) -> Column:
+    """A struct of ``fingerprints``, one for each text, and ``common_prefixes``.
 
+    A fingerprint has 128 hexadecimal digits; equal texts have equal ones.
+    The common prefixes are the numbers of code points that ``text`` shares
+    with each of the others from the start. Null counts as empty.
+    """
+    return _compared(text, *others)
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of a text column as 128 hexadecimal digits. Null counts as empty; equal texts have equal ones."""
-    return _fingerprint(text)
 
-
-def common_prefix(a: Column, b: Column) -> Column:
-    """Code points that two texts have in common from their start. Null counts as empty."""
-    return _common_prefix(a, b)
+def fingerprint(text: Column) -> Column:
+    """The fingerprint of one text."""
+    return compared(text)["fingerprints"][0]
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -52,6 +52,11 @@ def test_likeness(spark):
     got = [r.near for r in spark.createDataFrame(rows, "a string, b string").select(
         fingerprints.likeness(fingerprints.fingerprint(a), fingerprints.fingerprint(b)).alias("near")).collect()]
     assert got[0] == got[3] == 1 and 0.35 < got[1] < 0.85 and got[2] < 0.1 and got[4] < 0.1
+    found = [r.found for r in spark.createDataFrame(rows, "a string, b string").select(
+        fingerprints.compared(a, b, a).alias("found")).collect()]
+    assert [f.common_prefixes for f in found] == [
+        [len(os.path.commonprefix([x or "", y or ""])), len(x or "")] for x, y in rows]
+    assert all(f.fingerprints[0] == f.fingerprints[2] for f in found)
 
 
 def test_templates():
