@@ -46,8 +46,12 @@ def _with_bucket(rows: DataFrame, buckets: DataFrame, group: Sequence[str]) -> D
 
 def range_buckets(df: DataFrame, group: Sequence[str], order: Sequence[str],
                   partitions: int | None = None) -> DataFrame:
-    """``df`` with ``_b``: the index of its range of (group, order), non-decreasing in order."""
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """``df`` with ``_b``: the index of its range of (group, order), non-decreasing in order.
+
+    There are as many ranges as shuffle partitions, and at least one for each core.
+    """
+    spark = df.sparkSession
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     ranged = df.repartitionByRange(n, *_cols(group), *_cols(order))
     return checkpointed(ranged.withColumn("_b", F.spark_partition_id()))
 

@@ -45,8 +45,10 @@ def circulation_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = (joined.join(titles, "title_id")
              .select("branch_id", normalize_code(F.col("language")).alias("language"),
                      F.year("loaned_at").alias("loan_year")))
-    return (facts.cube("branch_id", "language", "loan_year")
-            .agg(F.grouping_id().cast("int").alias("grouping"), F.count(F.lit(1)).alias("loans"))
+    # The eight groupings expand the counts of the finest one, not the loans.
+    counts = facts.groupBy("branch_id", "language", "loan_year").agg(F.count(F.lit(1)).alias("_n"))
+    return (counts.cube("branch_id", "language", "loan_year")
+            .agg(F.grouping_id().cast("int").alias("grouping"), F.sum("_n").alias("loans"))
             .select("grouping", "branch_id", "language", F.col("loan_year").cast("int"), "loans"))
 
 
@@ -187,9 +189,9 @@ FROM (SELECT DISTINCT * FROM loans) GROUP BY 1, 2, 3
 def branch_monthly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loans per branch and month, per-branch subtotals (level 1) and a grand total (level 2)."""
     loans = _loans(spark, data_dir, "branch_id", "loaned_at")
-    rolled = (loans.select("branch_id", month_start(F.col("loaned_at")).alias("month"))
-              .rollup("branch_id", "month")
-              .agg(F.grouping_id().alias("_g"), F.count(F.lit(1)).alias("loans")))
+    counts = (loans.groupBy("branch_id", month_start(F.col("loaned_at")).alias("month"))
+              .agg(F.count(F.lit(1)).alias("_n")))
+    rolled = counts.rollup("branch_id", "month").agg(F.grouping_id().alias("_g"), F.sum("_n").alias("loans"))
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2).cast("int")
     return rolled.select(level.alias("level"), "branch_id", "month", "loans")
 

@@ -22,8 +22,8 @@ def lib(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def distinct_loans(loans: DataFrame) -> DataFrame:
-    """One row per loan_id (repeats of a loan are identical)."""
-    return loans.dropDuplicates(["loan_id"])
+    """One row per loan_id. Repeats of a loan are identical, so whole rows are compared, which needs no sort."""
+    return loans.distinct()
 
 
 def loans_with_copies(loans: DataFrame, copies: DataFrame, copy_cols: list[str]) -> DataFrame:

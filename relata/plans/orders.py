@@ -433,10 +433,11 @@ def customer_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = _t(spark, data_dir, "customer").select("c_custkey", "c_mktsegment")
     joined = (orders.join(customers, orders["o_custkey"] == customers["c_custkey"])
               .select("c_mktsegment", F.year("o_orderdate").alias("order_year"), "o_totalprice"))
-    rolled = joined.rollup("c_mktsegment", "order_year").agg(
-        F.grouping_id().alias("_g"),
-        F.count(F.lit(1)).alias("orders"),
-        F.sum(_money("o_totalprice")).cast("decimal(38,2)").alias("revenue"))
+    totals = joined.groupBy("c_mktsegment", "order_year").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(_money("o_totalprice")).cast("decimal(38,2)").alias("_revenue"))
+    rolled = totals.rollup("c_mktsegment", "order_year").agg(
+        F.grouping_id().alias("_g"), F.sum("_n").alias("orders"),
+        F.sum("_revenue").cast("decimal(38,2)").alias("revenue"))
     level = F.when(F.col("_g") == 0, 0).when(F.col("_g") == 1, 1).otherwise(2)
     return rolled.select(level.cast("int").alias("level"), "c_mktsegment",
                          F.col("order_year").cast("int"), "orders", "revenue")

@@ -24,20 +24,25 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpoints are deleted once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+LOCAL_SHUFFLE_PARTITIONS = 8
 
 
 def build_session(master: str = "local[*]", app_name: str = "relata",
-                  shuffle_partitions: int = 8, driver_memory: str = "8g",
+                  shuffle_partitions: int | None = None, driver_memory: str = "8g",
                   extra: dict | None = None) -> SparkSession:
     """Create (or get) a session with the settings the jobs expect.
 
     In local mode the driver JVM runs every task, so its heap is the only
-    memory setting that matters.
+    memory setting that matters, and few shuffle partitions are enough. On a
+    cluster their number stays as configured there unless it is given.
     """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions or master.startswith("local"):
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or LOCAL_SHUFFLE_PARTITIONS)
     conf["spark.driver.memory"] = driver_memory
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
