@@ -2,78 +2,65 @@
 
 A payment is a double charge when an earlier payment (smaller payment_id)
 has the same patron, loan, kind, amount, currency, time and method, NULLs
-counting as equal. Payments are grouped by that signature (Spark's grouping
-treats NULL keys as equal) and ``applyInPandasWithState`` keeps one number
-per signature: the smallest payment id seen so far.
-
-Each arriving payment above that smallest id is flagged against it. When a
-smaller id arrives late, the previous smallest id is flagged against the new
-one, and earlier flags reach the new original through it: the original of
-a payment is found by following flags until reaching an id that is not
-itself flagged (``read_double_charges``, a few rounds of pointer jumping).
-Every payment is flagged at most once, so the output is append-only; the
-file sink's log and the state live in the checkpoint, so a restart neither
-loses nor repeats a flag.
+counting as equal.
+
+Such payments share their time, so arriving payments are stored by month of
+payment, and each micro-batch recomputes the flags of the months it touches:
+every payment above the smallest id of its signature is flagged against that
+id. A smaller id that arrives late therefore corrects the earlier flags. The
+stored payments are the only state. Both writes replace what an earlier
+attempt at the same micro-batch wrote, so a restart neither loses nor
+repeats a flag.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from relata.session import checkpointed
 from relata.streaming.start import start
 
 SIGNATURE = ["patron_id", "loan_id", "kind", "amount", "currency", "paid_at", "method"]
-OUTPUT = T.StructType([T.StructField("payment_id", T.LongType()),
-                       T.StructField("original_payment_id", T.LongType())])
-STATE = T.StructType([T.StructField("first_id", T.LongType())])
-
-
-def _flag(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    # One Arrow batch at a time: memory stays bounded however many payments share a signature.
-    first = state.get[0] if state.exists else None
-    for batch in batches:
-        ids = batch["payment_id"].astype("int64")
-        low = int(ids.min())
-        flagged, originals = [], []
-        if first is None or low < first:
-            if first is not None:
-                flagged.append(first)
-                originals.append(low)
-            first = low
-        rest = ids[ids != first].tolist()
-        flagged += rest
-        originals += [first] * len(rest)
-        if flagged:
-            yield pd.DataFrame({"payment_id": flagged, "original_payment_id": originals})
-    state.update((first,))
-
-
-def flag_double_charges(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None,
-                        state_partitions: int | None = None) -> StreamingQuery:
-    """Append (payment_id, original_payment_id) flags to the Parquet table at ``target``."""
-    flagged = (stream.select("payment_id", *SIGNATURE).groupBy(*SIGNATURE)
-               .applyInPandasWithState(_flag, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout))
-    writer = flagged.writeStream.format("parquet").option("path", target).outputMode("append")
-    return start(writer, stream.sparkSession, checkpoint, trigger, state_partitions)
-
-
-def read_double_charges(spark: SparkSession, target: str, max_rounds: int = 64) -> DataFrame:
+FLAGS = "payment_id bigint, original_payment_id bigint, month date"
+
+
+def double_charges(payments: DataFrame) -> DataFrame:
+    """(payment_id, original_payment_id, month) of every payment above the smallest id of its signature."""
+    firsts = (payments.groupBy(*[F.col(c).alias(f"_{c}") for c in SIGNATURE])
+              .agg(F.min("payment_id").alias("original_payment_id"), F.max("payment_id").alias("_largest"))
+              .filter("original_payment_id < _largest"))
+    same = reduce(and_, (payments[c].eqNullSafe(firsts[f"_{c}"]) for c in SIGNATURE))
+    return (payments.join(firsts, same).filter("payment_id > original_payment_id")
+            .select("payment_id", "original_payment_id", "month").distinct())
+
+
+def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows``, replacing only the partitions they fall in."""
+    (rows.hint("rebalance", *partitions).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partitions).parquet(path))
+
+
+def flag_double_charges(stream: DataFrame, target: str, checkpoint: str,
+                        trigger: dict | None = None) -> StreamingQuery:
+    """Keep the payments seen and their flags below ``target``; payments without a time are filed under 1970."""
+    spark = stream.sparkSession
+    month = F.trunc(F.coalesce(F.to_date("paid_at"), F.lit("1970-01-01").cast("date")), "month")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("payment_id", *SIGNATURE, month.alias("month"), F.lit(batch_id).alias("batch_id"))
+        _replace(rows, f"{target}/payments", "month", "batch_id")
+        months = [r["month"] for r in rows.select("month").distinct().collect()]
+        if months:
+            stored = spark.read.parquet(f"{target}/payments").filter(F.col("month").isin(months))
+            _replace(double_charges(stored), f"{target}/flags", "month")
+
+    return start(stream.writeStream.foreachBatch(sink), spark, checkpoint, trigger)
+
+
+def read_double_charges(spark: SparkSession, target: str) -> DataFrame:
     """Each double charge once, with its smallest original."""
-    flags = spark.read.schema(OUTPUT).parquet(target)
-    current = flags
-    for _ in range(max_rounds):
-        hop = current.select(F.col("payment_id").alias("_p"), F.col("original_payment_id").alias("_o"))
-        if current.join(hop, current["original_payment_id"] == hop["_p"], "left_semi").isEmpty():
-            return current
-        current = checkpointed(
-            current.join(hop, current["original_payment_id"] == hop["_p"], "left")
-            .select("payment_id", F.coalesce("_o", "original_payment_id").alias("original_payment_id")))
-    raise RuntimeError(f"flag chains did not settle within {max_rounds} rounds")
+    return spark.read.schema(FLAGS).parquet(f"{target}/flags").drop("month")

@@ -127,39 +127,11 @@ def test_patron_feed_late_older_change_never_wins(spark, run_dir):
     assert [r["change_id"] for r in spark.read.parquet(f"{run_dir}/q").collect()] == [14]
 
 
-class _State:
-    """A stand-in for Spark's GroupState holding one tuple."""
-
-    def __init__(self, value=None):
-        self.value, self.hasTimedOut = value, False
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def test_flag_state_stays_one_number_and_chains_resolve():
-    import pandas as pd
-    state = _State()
-    flags = {}
-    # One signature, ids arriving in descending order, one Arrow batch each, then a batch of later ids.
-    batches = [pd.DataFrame({"payment_id": [i]}) for i in (50, 40, 30, 20, 10)]
-    batches.append(pd.DataFrame({"payment_id": [60, 70, 15]}))
-    for out in payments._flag(("sig",), iter(batches), state):
-        for p, o in zip(out["payment_id"], out["original_payment_id"]):
-            assert p not in flags
-            flags[p] = o
-    assert state.value == (10,)
-
-    def resolve(p):
-        while flags.get(p) is not None and p in flags and flags[p] in flags:
-            p = flags[p]
-        return flags.get(p, p)
-    assert {p: resolve(p) for p in flags} == {50: 10, 40: 10, 30: 10, 20: 10, 60: 10, 70: 10, 15: 10}
+def test_double_charges_with_ids_arriving_in_descending_order(spark, run_dir):
+    schema = LIBRARY_DECLARED["payments"]
+    # Made-up payments of one signature without a time; each id but the last few is below all before it.
+    batches = [[(i, 7, 10, "late_fee", Decimal("2.50"), "EUR", None, None) for i in ids]
+               for ids in ((50, 40), (30,), (20, 10), (60, 70, 15))]
+    _run_halves(spark, batches, schema, lambda s: payments.flag_double_charges(s, f"{run_dir}/t", f"{run_dir}/c"))
+    got = {r["payment_id"]: r["original_payment_id"] for r in payments.read_double_charges(spark, f"{run_dir}/t").collect()}
+    assert got == {i: 10 for i in (15, 20, 30, 40, 50, 60, 70)}
