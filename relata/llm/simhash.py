@@ -1,11 +1,13 @@
 """SimHash fingerprints and the groups of documents whose fingerprints nearly agree.
 
-A fingerprint of 64 bits is cut into 16 segments of 4 bits, and the number of
-set bits in each segment places it in a 16-dimensional grid. Changing one bit
+A fingerprint of 64 bits is cut into 32 segments of 2 bits, and the number of
+set bits in each segment places it in a 32-dimensional grid. Changing one bit
 moves a fingerprint by one step along one axis, so the Manhattan distance of
 two places never exceeds the number of differing bits. Fingerprints within
 ``2r`` bits therefore share a grid cell within ``r`` steps of both. Those
 alone in all their cells have no partner; the others are compared bit by bit.
+Two random fingerprints fall into one cell once in 2^45 times, so billions of
+documents still leave few to compare but the near copies.
 
 That exact comparison does not form pairs. Two fingerprints differ in at most
 ``2r`` bits exactly when some 64-bit value lies within ``r`` bits of both.
@@ -66,9 +68,9 @@ def simhash(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col:
 
 
 def _cell(bits: Column) -> Column:
-    """Set bits of each 4-bit segment, as the 16 digits of a hexadecimal number."""
-    return sum((F.shiftrightunsigned(bits, i).bitwiseAND(0x1111111111111111) for i in range(1, 4)),
-               bits.bitwiseAND(0x1111111111111111))
+    """Set bits of each 2-bit segment, as a binary number in the segment's own place."""
+    low, high = (x.bitwiseAND(0x5555555555555555) for x in (bits, F.shiftrightunsigned(bits, 1)))
+    return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
 def _signed(x: int) -> int:
@@ -76,11 +78,13 @@ def _signed(x: int) -> int:
 
 
 def _cells_within_one(cell: Column) -> Column:
-    """The cell and those one step away along one axis; counts stay from 0 to 4."""
+    """The cell and those one step away along one axis; counts stay from 0 to 2."""
     steps = []
-    for i in range(0, 64, 4):
-        count, one = F.shiftrightunsigned(cell, i).bitwiseAND(15), _signed(1 << i)
-        steps += [F.when(count < 4, cell + F.lit(one)), F.when(count > 0, cell - F.lit(one))]
+    for i in range(0, 64, 2):
+        count = F.shiftrightunsigned(cell, i).bitwiseAND(3)
+        # 0 and 1 differ in the count's last bit, 1 and 2 in both.
+        steps += [F.when(count < 2, cell.bitwiseXOR(F.lit(_signed(1 << i)))),
+                  F.when(count > 0, cell.bitwiseXOR(F.lit(_signed(3 << i))))]
     return F.array_compact(F.array(cell, *steps))
 
 
