@@ -20,8 +20,9 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from relata.llm import fuse_filter
 from relata.llm.words import column_bytes
@@ -137,11 +138,27 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
-def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each group of equal texts: the one with the largest id.
+def one_row_each(docs: DataFrame, key: Column, rows: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows that do not stay; of those that share id and key, one stays.
 
-    Rows that share an id, nulls included, all stay if one of them does.
+    ``rows`` has (id, key, stays) of every row of ``docs``, nulls in ids included.
     """
-    dropped = (exact_groups(docs, id_col, text_col).groupBy(F.col("id").alias("_dropped"))
-               .agg(F.bool_or("kept").alias("_stays")).filter(~F.col("_stays")))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    odd = checkpointed(rows.groupBy("id", "key").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
+                       .filter("not stays or n > 1").select(F.col("id").alias("_id"), F.col("key").alias("_key"), "stays"))
+    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), key.alias("key"))
+    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
+    left, repeated = keyed.join(odd, same, "left_anti"), odd.filter("stays")
+    if not repeated.isEmpty():
+        left = left.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "key"]))
+    return left.select("row.*")
+
+
+@F.arrow_udf(StringType())
+def _digest(texts: pa.Array) -> pa.Array:
+    return pa.array([hashlib.sha256(t.lower()).hexdigest() for t in column_bytes(texts)], pa.string())
+
+
+def without_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with one document of each group of equal texts: the one with the largest id."""
+    rows = exact_groups(docs, id_col, text_col).select("id", F.col("text_sha256").alias("key"), F.col("kept").alias("stays"))
+    return one_row_each(docs, _digest(F.col(text_col).cast("string")), rows, id_col)

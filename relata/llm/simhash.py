@@ -29,6 +29,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from relata.llm.exact_dedup import one_row_each
 from relata.llm.words import column_bytes
 from relata.operators.components import connected_components
 from relata.session import checkpointed
@@ -67,6 +68,13 @@ def simhash(docs: DataFrame, shingle: int = 3, id_col: str = "doc_id", text_col:
     return source.mapInArrow(partial(_fingerprints, shingle=shingle), f"id {kind}, fingerprint long")
 
 
+def _print_of(shingle: int):
+    @F.arrow_udf("long")
+    def prints(texts: pa.Array) -> pa.Array:
+        return pa.array([fingerprint(t, shingle) for t in column_bytes(texts)], pa.int64())
+    return prints
+
+
 def _cell(bits: Column) -> Column:
     """Set bits of each 2-bit segment, as a binary number in the segment's own place."""
     low, high = (x.bitwiseAND(0x5555555555555555) for x in (bits, F.shiftrightunsigned(bits, 1)))
@@ -121,6 +129,17 @@ def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
                     & (F.bit_count(F.col("src").bitwiseXOR(F.col("dst"))) <= max_bits)).distinct())
 
 
+def _near_rows(docs: DataFrame, shingle: int, max_bits: int, id_col: str, text_col: str) -> DataFrame:
+    """(id, fingerprint, component, component_id) of every row; component is a fingerprint, also where ids are null."""
+    prints = checkpointed(simhash(docs, shingle, id_col, text_col))
+    each = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("_first")))
+    parts = connected_components(near_links(each, max_bits))
+    placed = each.join(parts.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
+        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component"))
+    smallest = placed.groupBy("component").agg(F.min("_first").alias("component_id"))
+    return prints.join(placed.join(smallest, "component").select("fingerprint", "component", "component_id"), "fingerprint")
+
+
 def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) of every row of ``docs``.
@@ -131,23 +150,15 @@ def near_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: st
     all its ids are null. Rows without words share fingerprint 0. An empty
     table gives an empty result.
     """
-    prints = checkpointed(simhash(docs, shingle, id_col, text_col))
-    each = checkpointed(prints.groupBy("fingerprint").agg(F.min("id").alias("_first")))
-    parts = connected_components(near_links(each, max_bits))
-    placed = each.join(parts.withColumnRenamed("vertex", "fingerprint"), "fingerprint", "left").select(
-        "fingerprint", "_first", F.coalesce("component", "fingerprint").alias("component"))
-    smallest = placed.groupBy("component").agg(F.min("_first").alias("component_id"))
-    return (prints.join(placed.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("id", "fingerprint", "component_id"))
+    return _near_rows(docs, shingle, max_bits, id_col, text_col).select("id", "fingerprint", "component_id")
 
 
 def without_near_copies(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
                         text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each component: the one with the smallest id.
-
-    Rows that share an id, nulls included, all stay if one of them does.
-    """
-    groups = near_groups(docs, shingle, max_bits, id_col, text_col)
-    stays = F.bool_or(F.col("id").eqNullSafe(F.col("component_id")))
-    dropped = groups.groupBy(F.col("id").alias("_dropped")).agg(stays.alias("_stays")).filter(~F.col("_stays"))
-    return docs.join(dropped, docs[id_col].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """``docs`` with one document of each component: the one with the smallest id, and of its rows one with the smallest fingerprint."""
+    groups = _near_rows(docs, shingle, max_bits, id_col, text_col)
+    first = F.col("id").eqNullSafe(F.col("component_id"))
+    best = groups.filter(first).groupBy("component").agg(F.min("fingerprint").alias("_best"))
+    rows = groups.join(best, "component").select("id", F.col("fingerprint").alias("key"),
+                                                 (first & (F.col("fingerprint") == F.col("_best"))).alias("stays"))
+    return one_row_each(docs, _print_of(shingle)(F.col(text_col).cast("string")), rows, id_col)
