@@ -80,10 +80,15 @@ def _name(page: int | None) -> str:
     return f"<urn:page:{'' if page is None else page}>"
 
 
-def _page(page: int | None, url: str | None, payload: bytes, refers_to: int | None) -> bytes:
-    """One page as a compressed record; a revisit has the response's HTTP headers but no payload."""
+def _page(page: int | None, url: str | None, payload: bytes, revisits: dict[str, int]) -> bytes:
+    """One page as a compressed record; a revisit has the response's HTTP headers but no payload.
+
+    ``revisits`` maps the digests of payloads that another page holds to that page.
+    """
+    digest = hashlib.sha256(payload).hexdigest()
+    refers_to = revisits.get(digest)
     headers = {"WARC-Record-ID": _name(page), "Content-Type": "application/http; msgtype=response",
-               "WARC-Payload-Digest": f"sha256:{hashlib.sha256(payload).hexdigest()}"}
+               "WARC-Payload-Digest": f"sha256:{digest}"}
     if url is not None:
         headers["WARC-Target-URI"] = quote(url, safe="!#$%&'()*+,/:;=?@[]~")
     if refers_to is not None:
@@ -129,19 +134,21 @@ class _Files:
 
 
 def _write(batches: Iterator[pa.RecordBatch], folder: str, limit: int) -> Iterator[pa.RecordBatch]:
-    """Write rows (shard, id, kind, url, html, refers_to); a row of kind 0 says what the pages after it revisit."""
-    files, done, target = None, [], (None, None)
+    """Write rows (shard, id, kind, url, html, digest, refers_to); a row of kind 0 says which page holds the digest's payload."""
+    files, done, held, revisits = None, [], None, {}
     for batch in batches:
-        for shard, page, kind, url, html, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
+        for shard, page, kind, url, html, digest, refers_to in zip(*(c.to_pylist() for c in batch.columns)):
             if not files or files.shard != shard:
                 if files:
                     files.close()
                     done += files.done
                 files = _Files(folder, shard, limit)
+            if page != held:
+                held, revisits = page, {}
             if kind == 0:
-                target = (page, refers_to)
+                revisits[digest] = refers_to
             else:
-                files.add(_page(page, url, (html or "").encode(), target[1] if target[0] == page else None))
+                files.add(_page(page, url, (html or "").encode(), revisits))
     if files:
         files.close()
         done += files.done
@@ -172,11 +179,11 @@ def write_archives(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES
     marks = pages.filter((F.octet_length(html) >= revisit_bytes) & F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long").alias("page_id"), F.sha2(html, 256).alias("digest"))
     first = marks.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
-    revisits = marks.join(first, "digest").filter("page_id != refers_to").select("page_id", "refers_to").distinct()
+    revisits = marks.join(first, "digest").filter("page_id != refers_to").select("page_id", "digest", "refers_to").distinct()
     text = pages.select(F.col("page_id").cast("long").alias("page_id"), F.lit(1).alias("kind"), F.col("url").cast("string"),
                         "html", F.lit(None).cast("long").alias("refers_to"))
     rows = text.unionByName(revisits.withColumn("kind", F.lit(0)), allowMissingColumns=True)
-    (rows.select(shard("page_id").alias("shard"), "page_id", "kind", "url", "html", "refers_to")
+    (rows.select(shard("page_id").alias("shard"), "page_id", "kind", "url", "html", "digest", "refers_to")
      .repartitionById(len(cuts) + 1, F.col("shard")).sortWithinPartitions("shard", "page_id", "kind", "url", "html")
      .mapInArrow(partial(_write, folder=folder, limit=file_bytes), MANIFEST)
      .write.parquet(f"{folder}/manifest"))

@@ -109,3 +109,11 @@ def test_archives_read_back(spark, tmp_path):
     assert not [f for f in os.listdir(folder) if f.endswith(".tmp")]
     empty = warc.write_archives(pages.limit(0), f"{tmp_path}/none")
     assert warc.read_archives(empty, f"{tmp_path}/none").count() == 0
+
+
+def test_versions_of_a_page_keep_their_payloads(spark, tmp_path):
+    old, new = "<p>old" * 40, "<p>new" * 40
+    pages = spark.createDataFrame([(1, "u", old), (2, "u", old), (2, "u", new)], "page_id long, url string, html string")
+    got = warc.read_archives(warc.write_archives(pages, f"{tmp_path}/a"), f"{tmp_path}/a").collect()
+    assert sorted((r.id, r.record_type, bytes(r.payload)) for r in got) == [
+        (1, "response", old.encode()), (2, "response", new.encode()), (2, "revisit", b"")]
