@@ -17,6 +17,7 @@ from relata.llm.language_model import score_texts
 from relata.llm.mixing import mix_plan
 from relata.llm.quality import QualityModel
 from relata.llm.simhash import near_groups
+from relata.llm.vantage import nearest
 from relata.llm.warc import read_archives, write_archives
 from relata.session import work_path
 from relata.sources.tables import load
@@ -82,3 +83,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that a document shares with an earlier one, in words from the text's start."""
     return passages.repeated_passages(load(spark, data_dir, "documents")).withColumnsRenamed(
         {"id": "doc_id", "other": "other_doc_id"})
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th vector, the 20 others with the largest inner product."""
+    return nearest(load(spark, data_dir, "embeddings"), "id % 20 = 0").withColumnRenamed("id", "vec_id")
