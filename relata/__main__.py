@@ -14,9 +14,11 @@ import argparse
 import inspect
 import sys
 
-from relata.plans import catalogue, circulation, orders, patron_feed, patrons, stewardship
+from relata.plans import (catalogue, catalogue_merge, circulation, fees, holds, mart, orders, patron_feed, patrons, planning,
+                          recommendations, research_export, search, sessions, similarity, stewardship)
 
-MODULES = [orders, circulation, catalogue, patrons, patron_feed, stewardship]
+MODULES = [orders, circulation, catalogue, patrons, patron_feed, stewardship, catalogue_merge, fees, holds, mart, planning,
+           recommendations, research_export, search, sessions, similarity]
 
 
 def jobs() -> dict[str, object]:

@@ -32,3 +32,15 @@ def normalize_email(col: Column) -> Column:
 def normalize_code(col: Column) -> Column:
     """Trimmed and lower-cased, for status and language codes."""
     return F.lower(F.trim(col))
+
+
+@F.pandas_udf(T.StringType())
+def nfd(values: pd.Series) -> pd.Series:
+    """Unicode canonical decomposition of each value; NULL stays NULL."""
+    return values.str.normalize("NFD")
+
+
+def search_words(col: Column) -> Column:
+    """The words of a text for searching: runs of letters and decimal digits, without case or combining marks."""
+    bare = F.regexp_replace(nfd(F.lower(col)), r"\p{M}+", "")
+    return F.regexp_extract_all(bare, F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))

@@ -146,3 +146,28 @@ def dense_rank_top(df: DataFrame, group: Sequence[str], value: str, n: int,
     ranked = values.withColumn(name, F.dense_rank().over(
         Window.partitionBy(*group).orderBy(F.col(value).desc()))).filter(F.col(name) <= n)
     return df.join(ranked, [*group, value]).withColumn(name, F.col(name).cast("int"))
+
+
+def as_of(rows: DataFrame, history: DataFrame, group: Sequence[str], at: str, valid_from: str, version: str,
+          values: Sequence[str]) -> DataFrame:
+    """``rows`` with the ``values`` that hold for their group at the time ``at``; NULL where none does yet.
+
+    ``history`` has ``group``, the time from which a row holds and a
+    ``version`` that orders rows of equal time, the largest winning. Both
+    tables are laid out together in time order. Within a bucket the last
+    history row before each row counts, and buckets without one take it from
+    the nearest earlier bucket.
+    """
+    told = history.select(*group, F.col(valid_from).alias("_at"), F.lit(False).alias("_row"),
+                          F.col(version).cast("bigint").alias("_version"), F.struct(*values).alias("_held"))
+    both = rows.withColumns({"_at": F.col(at), "_row": F.lit(True)}).unionByName(told, allowMissingColumns=True)
+    order = ["_at", "_row", "_version"]
+    b = range_buckets(both, group, order)
+    inner = Window.partitionBy(*group, "_b").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = b.withColumn("_within", F.last("_held", ignorenulls=True).over(inner)).filter("_row")
+    last = b.groupBy(*group, "_b").agg(
+        F.max(F.when(~F.col("_row"), F.struct("_at", "_version", "_held"))).alias("_last"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    carried = last.select(*group, "_b", F.last("_last", ignorenulls=True).over(before)["_held"].alias("_carried"))
+    held = F.coalesce("_within", "_carried")
+    return _with_bucket(within, carried, group).select(*rows.columns, *(held[v].alias(v) for v in values))

@@ -89,3 +89,12 @@ def checkpointed(df):
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def spread(df):
+    """``df`` dealt evenly to at least one partition per core.
+
+    For steps that make many rows out of few: Spark sizes partitions by what goes into a step.
+    """
+    spark = df.sparkSession
+    return df.repartition(max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism))

@@ -139,6 +139,9 @@ LIBRARY_DECLARED = {
                               ("home_branch_id", I), ("status", S)),
 }
 
+# Late fees per branch, kept apart from the lending tables that are exported and checked together.
+FEE_SCHEDULE = _struct(("fee_id", L), ("branch_id", I), ("valid_from", D), ("fee_per_day", LIB_MONEY), ("currency", S))
+
 LIBRARY_MODEL = DataModel(
     tables={
         "branches": TableModel("branches", LIBRARY_DECLARED["branches"], ("branch_id",)),
