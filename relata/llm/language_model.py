@@ -148,7 +148,7 @@ def _pair_counts(model: dict[str, np.ndarray], pairs: np.ndarray, blocks: int) -
             at = _positions(pairs[left], level, probe, bits[left])
             byte = model["filter"][start[left] + (at >> np.uint64(3)).astype(np.int64)]
             left = left[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-        counts[left] = 2 ** level if level == 0 else 1.4 * 2 ** level
+        counts[left] = 2 ** level
         level += 1
     return counts
 
@@ -167,7 +167,8 @@ def _score(batches: Iterator[pa.RecordBatch], name: str, part: int, slices: int,
             single = (count + ADDED) / (total + ADDED * (distinct + 1))
             own = _share(tokens, slices) == part
             joint = np.zeros(len(tokens))
-            joint[own] = _pair_counts(model, _pairs(tokens)[own], blocks)
+            # A word follows another no more often than it occurs, whatever the filter says.
+            joint[own] = np.minimum(_pair_counts(model, _pairs(tokens)[own], blocks), count[slot[own]])
             # A token is the condition of the next one, and the end token that of the first.
             score = np.log10(joint + strength * single[slot]) - np.log10(count + strength)[slot]
             out.append([np.add.reduceat(np.where(own, x, 0), starts)

@@ -92,7 +92,7 @@ def test_language_model_against_exact_counts(spark):
     single = Counter(w for t in lessons for w in t[1:])
     pairs = Counter(p for t in lessons for p in zip(t, t[1:]))
     total, share = sum(single.values()), lambda w: (single[w] + 0.1) / (sum(single.values()) + 0.1 * (len(single) + 1))
-    read = lambda c: 0 if c == 0 else 1 if c == 1 else 1.4 * 2 ** int(math.log2(c))
+    read = lambda c: 2 ** int(math.log2(c)) if c else 0
     expected = sorted((str(i), len(t) - 1, sum(w in single for w in t[1:]), total, sum(math.log10(share(w)) for w in t[1:]),
                        sum(math.log10((read(pairs[v, w]) + 1000 * share(w)) / (single[v] + 1000)) for v, w in zip(t, t[1:])))
                       for (i, _), t in zip(rows, tokens))
@@ -103,3 +103,8 @@ def test_language_model_against_exact_counts(spark):
         assert [g[5] for g in got] == pytest.approx([e[5] for e in expected], rel=0.02)
     assert {r.score for r in language_model.score_texts(docs, docs.limit(0)).collect()} == {0.0}
     assert language_model.score_texts(docs.limit(0), docs).count() == 0
+
+
+def test_no_text_is_more_than_certain(spark):
+    docs = spark.createDataFrame([(i, "alpha beta") for i in range(4200)] + [(5000, "alpha"), (5001, None)], "doc_id long, text string")
+    assert all(r.score <= 0 for r in language_model.score_texts(docs, docs).select("score").distinct().collect())
