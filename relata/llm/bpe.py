@@ -15,16 +15,18 @@ import re
 import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relata.llm.lexicon import compile_lexicon, ranks
 from relata.llm.shared_arrays import arrays_of, publish
+from relata.session import checkpointed
 
 LEXICON_WORDS = 200_000
 WORD_END = "</w>"
@@ -32,6 +34,17 @@ WORD_END = "</w>"
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _SPACES = regex.compile(r"\p{White_Space}+")
 _PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+# The library knows Unicode 16's letters and digits and Unicode 17's capitals; Python 3.13 knows Unicode 15.1.
+# Letters and digits new in Unicode 16, as ranges:
+_NEW_LETTERS = regex.compile(
+    "[\u1c89-\u1c8a\ua7cb-\ua7cd\ua7da-\ua7dc\U000105c0-\U000105f3\U00010d40-\U00010d65\U00010d6f-\U00010d85"
+    "\U00010ec2-\U00010ec4\U00011380-\U00011389\U0001138b\U0001138e\U00011390-\U000113b5\U000113b7\U000113d1\U000113d3"
+    "\U000116d0-\U000116e3\U00011bc0-\U00011be0\U00011bf0-\U00011bf9\U00013460-\U000143fa\U00016100-\U0001611d"
+    "\U00016130-\U00016139\U00016d40-\U00016d6c\U00016d70-\U00016d79\U00018cff\U0001ccf0-\U0001ccf9"
+    "\U0001e5d0-\U0001e5ed\U0001e5f0-\U0001e5fa]")
+# Capitals new in Unicode 16 and 17, with their small letters:
+_NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF, 0xA7D2: 0xA7D3, 0xA7D4: 0xA7D5, 0xA7DA: 0xA7DB,
+                 0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
 _TOKEN = (1 << 20) - 1
 NO_MERGE = 1 << 62
 _CHARS = 1 << 20
@@ -65,13 +78,23 @@ class Vocabulary:
         """Token ids of one piece: the merge of lowest rank first, and of equal ones the leftmost."""
         data = piece.encode()
         ids = [self.inner[b] for b in data[:-1]] + [self.final[data[-1]]]
-        while True:
-            found = [self.merges.get(pair, NO_MERGE) for pair in zip(ids, ids[1:])]
-            best = min(found, default=NO_MERGE)
-            if best == NO_MERGE:
-                return ids
-            i = found.index(best)
-            ids[i:i + 2] = [best & _TOKEN]
+        # Merges wait in a heap and tokens are linked to their neighbours, so long pieces take no longer per byte.
+        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        waiting = [(merge, i) for i, pair in enumerate(zip(ids, ids[1:])) if (merge := self.merges.get(pair))]
+        heapify(waiting)
+        while waiting:
+            merge, i = heappop(waiting)
+            j = after[i]
+            if j == len(ids) or self.merges.get((ids[i], ids[j])) != merge:
+                continue  # one of the two has been merged since
+            ids[i], ids[j] = merge & _TOKEN, -1
+            after[i] = after[j]
+            if after[i] < len(ids):
+                before[after[i]] = i
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < len(ids) and (found := self.merges.get((ids[left], ids[right]))):
+                    heappush(waiting, (found, left))
+        return [token for token in ids if token >= 0]
 
     def _joined(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """The merge of each pair of tokens: its rank above the bits of the new token."""
@@ -124,7 +147,14 @@ class Vocabulary:
         """The pieces of a run of characters without white space that are merged by themselves."""
         # Each character is lowered by itself, so a final sigma gets no form of its own.
         low = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-        return [low] if low.isalpha() else _PIECES.findall(low)
+        if low.isalpha():
+            return [low]
+        if low.isascii():
+            return _PIECES.findall(low)
+        # ``regex`` knows still newer letters, which the library takes for neither letters nor numbers.
+        low = low.translate(_NEW_CAPITALS)
+        known = "".join("?" if unicodedata.category(c) == "Cn" and not _NEW_LETTERS.match(c) else c for c in low)
+        return [low[slice(*found.span())] for found in _PIECES.finditer(known)]
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of runs of characters without white space; special tokens give their own id."""
@@ -204,10 +234,21 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS, text_col: str = "text") -> list[str]:
-    """The ``limit`` most frequent words of all texts, ties by code point."""
+    """About ``limit`` of the most frequent words of all texts.
+
+    Words are taken down to the lowest count of which all fit, then a share of those
+    with the next count, chosen by hash. So no task has to order the words.
+    """
     counts = docs.select(text_col).mapInArrow(_count_words, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [r.word for r in top.select("word").toLocalIterator()]
+    counts = checkpointed(counts.groupBy("word").agg(F.sum("n").alias("n")))
+    sizes = counts.groupBy("n").agg(F.count("*").alias("words"))
+    reached = sizes.withColumn("reached", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    last = reached.filter(F.col("reached") > limit).orderBy(F.desc("n")).first()
+    if last:
+        share = (limit - last.reached + last.words) / last.words
+        chosen = F.pmod(F.xxhash64("word"), F.lit(1 << 20)) < int(share * (1 << 20))
+        counts = counts.filter((F.col("n") > last.n) | ((F.col("n") == last.n) & chosen))
+    return counts.select("word").toArrow()["word"].to_pylist()
 
 
 class BpeCodec:

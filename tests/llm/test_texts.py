@@ -25,6 +25,29 @@ def test_tokens_equal_the_library(spark):
     assert docs.limit(0).select(codec.encode(F.col("text"))).count() == 0
 
 
+def test_long_words_and_every_character_equal_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    own = Tokenizer.from_file(path)
+    with open(path, encoding="utf-8") as f:
+        vocabulary = bpe.Vocabulary(f.read())
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("etaoinshr", k=200_000)), "ab" * 50_000]
+    # Every character that Unicode 17 names, in words of 60; private and unnamed ones by example.
+    named = [chr(c) for c in range(33, 0x323B0) if not 0xD800 <= c < 0xF900] + ["\U000e0001", "\U000f0000", "\U0010ffff"]
+    texts += ["a1".join(named[i:i + 60]) for i in range(0, len(named), 60)]
+    for text, expected in zip(texts, own.encode_batch(texts, add_special_tokens=False)):
+        words = vocabulary.words(text)
+        assert [i for ids in vocabulary.encode_words(words) for i in ids] == expected.ids
+
+
+def test_frequent_words(spark):
+    rows = [(" ".join(f"w{i}" for i in range(n, 1000)),) for n in (0, 500, 990)]
+    docs = spark.createDataFrame(rows + [(None,), ("",)], "text string")
+    found = bpe.frequent_words(docs, limit=200)
+    assert {f"w{i}" for i in range(990, 1000)} < set(found) <= {f"w{i}" for i in range(500, 1000)} and 150 < len(found) < 250
+    assert len(bpe.frequent_words(docs, limit=5000)) == 1000 and bpe.frequent_words(docs.limit(0)) == []
+
+
 def test_lexicon_maps_its_words_only():
     words = {w.encode(): [i, -i][:i % 3] for i, w in enumerate(["a", "ab", "abc", "b", "bc", "été", "xbc"])}
     made = lexicon.compile_lexicon(words)
