@@ -112,7 +112,11 @@ def mix_plan(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), max_repeat
             .select("row", "size", "source_size", "target", (F.col("copies") + more.cast("long")).alias("times")))
 
 
-def mixed(docs: DataFrame, **options) -> DataFrame:
-    """The rows of the mix under the columns of ``docs``; a document taken several times comes as several rows."""
-    taken = mix_plan(docs, **options).filter("times > 0")
-    return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("row.*")
+def mixed(docs: DataFrame, max_repeats: float = 3, **options) -> DataFrame:
+    """The rows of the mix under the columns of ``docs``; a document taken several times comes as several rows.
+
+    No row comes more than ``max_repeats`` times, rounded up; texts without words would fit any target.
+    """
+    times = F.least("times", F.ceil(F.lit(max_repeats))).cast("int")
+    taken = mix_plan(docs, max_repeats=max_repeats, **options).filter("times > 0")
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), times))).select("row.*")

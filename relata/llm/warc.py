@@ -14,7 +14,6 @@ others revisit it.
 from __future__ import annotations
 
 import hashlib
-import math
 import re
 import uuid
 import zlib
@@ -28,11 +27,14 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relata.session import spread
+
 SHARD_BYTES = 32 << 20
 FILE_BYTES = 16 << 20
 REVISIT_BYTES = 100
 DATE = "2024-01-01T00:00:00Z"
 _CELLS = 1 << 12
+_PARTS = 1 << 6  # of a cell that is too heavy
 MANIFEST = "file string, records long, bytes long, sha256 string"
 RECORDS = "id long, url string, record_type string, payload_bytes long, payload_digest string, refers_to long, payload binary"
 
@@ -45,23 +47,34 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 def range_cuts(rows: DataFrame, key: str, weight: Column, most: int) -> list[int]:
     """Ascending keys at which ranges of at most about ``most`` weight begin, the first range aside.
 
-    Weights are summed over equal cells of the key's range, and a cell that
-    is too heavy is cut into cells again, so outlying keys do no harm.
+    Weights are summed over equal cells of the key's range. Cells that are too
+    heavy are cut into cells again, all of them in one job, so outlying keys do no harm.
     """
-    def cut(low: int, high: int) -> list[tuple[int, int]]:
-        width = max(1, math.ceil((high - low + 1) / _CELLS))
-        inside = rows.filter(F.col(key).between(low, high))
-        cells = (inside.groupBy(F.floor((F.col(key) - low) / width).alias("cell"))
-                 .agg(F.sum(weight).alias("weight")).orderBy("cell").collect())
-        out = []
-        for cell, total in cells:
-            start = low + cell * width
-            out += cut(start, min(high, start + width - 1)) if total > most and width > 1 else [(start, total)]
-        return out
-
     low, high = rows.agg(F.min(key), F.max(key)).first()
+    ranges, parts, found = [] if low is None else [(low, high)], _CELLS, []
+    while ranges:
+        lows, highs = np.array(ranges, dtype=np.int64).T
+        widths = np.array([max(1, -(-(end - start + 1) // parts)) for start, end in ranges], dtype=np.int64)
+
+        def cell(keys: pa.Array) -> pa.Array:
+            """The first key of each key's cell; null outside of the ranges."""
+            known = keys.fill_null(np.iinfo(np.int64).min).to_numpy(zero_copy_only=False)
+            at = np.maximum(np.searchsorted(lows, known, side="right") - 1, 0)
+            inside = (known >= lows[at]) & (known <= highs[at])
+            return pa.array(np.where(inside, known - np.where(inside, known - lows[at], 0) % widths[at], 0), mask=~inside)
+
+        cells = (rows.select(F.arrow_udf(cell, "long")(F.col(key).cast("long")).alias("cell"), weight.alias("weight"))
+                 .filter("cell IS NOT NULL").groupBy("cell").agg(F.sum("weight")).orderBy("cell").collect())
+        ranges = []
+        for start, total in cells:
+            at = int(np.searchsorted(lows, start, side="right")) - 1
+            if total > most and widths[at] > 1:
+                ranges.append((start, min(int(highs[at]), start + int(widths[at]) - 1)))
+            else:
+                found.append((start, total))
+        parts = _PARTS
     cuts, held = [], 0
-    for start, total in cut(low, high) if low is not None else []:
+    for start, total in sorted(found):
         if held and held + total > most:
             cuts.append(start)
             held = 0
@@ -246,5 +259,5 @@ def read_archives(manifest: DataFrame, folder: str, with_payload: bool = True) -
     payload_bytes and payload_digest describe the whole payload, also for
     revisits, which carry none themselves.
     """
-    return (manifest.select("file").repartition("file")
+    return (spread(manifest.select("file"))
             .mapInArrow(partial(_read, folder=folder, with_payload=with_payload), RECORDS))

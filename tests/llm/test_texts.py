@@ -140,3 +140,13 @@ def test_versions_of_a_page_keep_their_payloads(spark, tmp_path):
     got = warc.read_archives(warc.write_archives(pages, f"{tmp_path}/a"), f"{tmp_path}/a").collect()
     assert sorted((r.id, r.record_type, bytes(r.payload)) for r in got) == [
         (1, "response", old.encode()), (2, "response", new.encode()), (2, "revisit", b"")]
+
+
+def test_ranges_of_keys_split_heavy_cells_together(spark):
+    keys = [*range(1000), *range(10 ** 12, 10 ** 12 + 1000), -(2 ** 62), 2 ** 62] + [7] * 500
+    rows = spark.createDataFrame([(k,) for k in keys] + [(None,)], "id long")
+    cuts = warc.range_cuts(rows, "id", F.lit(1), 100)
+    sizes = [sum(a <= k < b for k in keys) for a, b in zip([-(2 ** 63), *cuts], [*cuts, 2 ** 63])]
+    assert cuts == sorted(set(cuts)) and sum(sizes) == len(keys)
+    assert sorted(sizes)[-1] == 501 and sorted(sizes)[-2] <= 100 and len(cuts) < 60
+    assert warc.range_cuts(rows.limit(0), "id", F.lit(1), 100) == []
