@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the token ids of each text."""
+    """Add the token ids of each text as ``token_ids``, in place of a column of that name."""
     codec = BpeCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), docs)
     return docs.withColumn("token_ids", codec.encode(F.col("text")))
 

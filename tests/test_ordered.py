@@ -68,3 +68,17 @@ def test_dense_rank_top(events):
     exp = {r["id"]: r["rank"] for r in
            events.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= 2).collect()}
     assert got == exp
+
+
+def test_as_of_takes_the_last_value_known(spark):
+    """One group holds most rows; another has no history, and NULL is a group like any other."""
+    rng = random.Random(2)
+    names = ["a"] * 8 + ["b", "c", None]
+    history = [(rng.choice(names[:-2] + [None]), rng.randrange(300), version, f"v{version}") for version in range(60)]
+    facts = [(i, rng.choice(names), rng.randrange(300)) for i in range(500)]
+    got = ordered.as_of(spark.createDataFrame(facts, "id int, name string, at int"),
+                        spark.createDataFrame(history, "name string, since int, version int, value string"),
+                        ["name"], "at", "since", "version", ["value"])
+    expected = {i: max(((since, version, value) for n, since, version, value in history if n == name and since <= at),
+                       default=(None,))[-1] for i, name, at in facts}
+    assert got.columns == ["id", "name", "at", "value"] and {r.id: r.value for r in got.collect()} == expected
