@@ -14,11 +14,12 @@ import argparse
 import inspect
 import sys
 
-from relata.plans import (catalogue, catalogue_merge, circulation, fees, holds, mart, orders, patron_feed, patrons, planning,
-                          recommendations, research_export, search, sessions, similarity, stewardship)
+from relata.plans import (baskets, catalogue, catalogue_merge, circulation, fees, holds, mart, missed_returns, orders, patron_feed,
+                          patrons, planning, recommendations, research_export, search, sessions, similarity, sql_export,
+                          stewardship)
 
 MODULES = [orders, circulation, catalogue, patrons, patron_feed, stewardship, catalogue_merge, fees, holds, mart, planning,
-           recommendations, research_export, search, sessions, similarity]
+           recommendations, research_export, search, sessions, similarity, missed_returns, sql_export, baskets]
 
 
 def jobs() -> dict[str, object]:

@@ -2,11 +2,12 @@
 
 import pytest
 
-from relata.plans import (catalogue, catalogue_merge, circulation, fees, holds, mart, patron_feed, patrons, planning, sessions,
-                          stewardship)
+from relata.plans import (baskets, catalogue, catalogue_merge, circulation, fees, holds, mart, missed_returns, patron_feed, patrons,
+                          planning, sessions, stewardship)
 from tests.conftest import assert_matches_sql
 
-MODULES = [circulation, catalogue, patrons, patron_feed, stewardship, catalogue_merge, fees, holds, mart, planning, sessions]
+MODULES = [circulation, catalogue, patrons, patron_feed, stewardship, catalogue_merge, fees, holds, mart, planning, sessions,
+           missed_returns, baskets]
 CASES = sorted((m.__name__.rsplit(".", 1)[1], n[:-4].lower()) for m in MODULES for n in dir(m)
                if n.endswith("_SQL") and not n.startswith("_") and hasattr(m, n[:-4].lower()))
 BY_NAME = {m.__name__.rsplit(".", 1)[1]: m for m in MODULES}
