@@ -141,15 +141,18 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 def one_row_each(docs: DataFrame, key: Column, rows: DataFrame, id_col: str) -> DataFrame:
     """``docs`` without the rows that do not stay; of those that share id and key, one stays.
 
-    ``rows`` has (id, key, stays) of every row of ``docs``, nulls in ids included.
+    ``rows`` has (id, key, stays) of every row of ``docs``, nulls in ids included. An id
+    tells a row apart unless others share it; only for those is ``key`` computed again.
     """
-    odd = checkpointed(rows.groupBy("id", "key").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
-                       .filter("not stays or n > 1").select(F.col("id").alias("_id"), F.col("key").alias("_key"), "stays"))
-    keyed = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), key.alias("key"))
-    same = F.col("id").eqNullSafe(F.col("_id")) & (F.col("key") == F.col("_key"))
-    left, repeated = keyed.join(odd, same, "left_anti"), odd.filter("stays")
+    odd = checkpointed(rows.groupBy("id").agg(F.bool_or("stays").alias("stays"), F.count("*").alias("n"))
+                       .filter("not stays or n > 1").select(F.col("id").alias("_id"), "n"))
+    held, same = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")), F.col("id").eqNullSafe(F.col("_id"))
+    left, repeated = held.join(odd, same, "left_anti"), odd.filter("n > 1")
     if not repeated.isEmpty():
-        left = left.unionByName(keyed.join(repeated, same, "left_semi").dropDuplicates(["id", "key"]))
+        stays = rows.filter("stays").join(repeated, same, "left_semi").select(F.col("id").alias("_id"), F.col("key").alias("_key"))
+        again = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), key.alias("key")).join(repeated, same, "left_semi")
+        left = left.unionByName(again.join(stays.distinct(), same & (F.col("key") == F.col("_key")), "left_semi")
+                                .dropDuplicates(["id", "key"]).drop("key"))
     return left.select("row.*")
 
 
