@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from relata.operators.hierarchy import depths_and_roots
 from relata.session import checkpointed
 from relata.sources.schemas import DataModel, Reference
+from relata.sources.tables import run_concurrently
 
 STATEMENT_ROWS = 500
 _NAMES = {T.IntegerType: "INTEGER", T.LongType: "BIGINT", T.StringType: "VARCHAR", T.BooleanType: "BOOLEAN",
@@ -121,7 +122,8 @@ def write_script(tables: Mapping[str, DataFrame], model: DataModel, path: str) -
     spark = tables[order[0]].sparkSession
     created = spark.createDataFrame([("\n\n".join(table_statement(name, model) for name in order),)], "value string")
     created.coalesce(1).write.text(f"{path}/00-tables")
-    for i, name in enumerate(order, 1):
+
+    def fill(place: int, name: str) -> None:
         rows, most = tables[name], STATEMENT_ROWS
         values = F.concat(F.lit("("), F.concat_ws(", ", *(literal(F.col(f.name), f.dataType) for f in model.tables[name].schema)),
                           F.lit(")")).alias("value")
@@ -130,4 +132,6 @@ def write_script(tables: Mapping[str, DataFrame], model: DataModel, path: str) -
             depths = depths_and_roots(rows, r.parent_column, r.column).select(F.col("node").alias("_node"), "depth")
             rows, most = rows.join(depths, F.col(r.parent_column) == F.col("_node")).orderBy("depth"), 1
         rows.select(values).mapInArrow(partial(_inserts, table=_quoted(name), most=most), "value string").write.text(
-            f"{path}/{i:02}-{name}")
+            f"{path}/{place:02}-{name}")
+
+    run_concurrently({name: partial(fill, place, name) for place, name in enumerate(order, 1)})
