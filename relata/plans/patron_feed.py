@@ -167,6 +167,7 @@ def patron_history_frame(patrons: DataFrame, feed: DataFrame, snapshot_time: str
                                           F.col("change_id").alias("_seq"), F.col("op").alias("_op"), *CHANGEABLE))
     # The snapshot version sorts before any change made at the snapshot time.
     events = events.withColumn("_k", F.coalesce(F.col("_seq"), F.lit(-(2 ** 63))))
+    events = ordered.range_buckets(events, ["patron_id"], ["_at", "_k"])
     with_end = ordered.next_value(events, ["patron_id"], ["_at", "_k"], "_at", "valid_to")
     versions = with_end.filter(F.col("_op") != "D")
     numbered = ordered.position_in_group(versions, ["patron_id"], ["_at", "_k"], "version")

@@ -52,6 +52,24 @@ def test_previous_and_next(events):
     assert nxt == _plain(events, lambda w: F.lead("v").over(w), "n")
 
 
+def test_buckets_serve_several_steps_and_null_groups(events):
+    rows = events.withColumn("g", F.when(F.col("g") != 0, F.col("g")))  # the hot group has no name
+    buckets = ordered.range_buckets(rows, ["g"], ["t", "id"], 8)
+    nxt = ordered.next_value(buckets, ["g"], ["t", "id"], "v", "n")
+    got = ordered.position_in_group(nxt.filter("id % 3 > 0"), ["g"], ["t", "id"], "pos").collect()
+    w = Window.partitionBy("g").orderBy("t", "id")
+    expected = (rows.withColumn("n", F.lead("v").over(w)).filter("id % 3 > 0")
+                .withColumn("pos", F.row_number().over(w)).collect())
+    assert {r["id"]: (r["n"], r["pos"]) for r in got} == {r["id"]: (r["n"], r["pos"]) for r in expected}
+
+
+def test_only_groups_cut_by_a_bucket_edge_are_summarized(events):
+    buckets = ordered.range_buckets(events, ["g"], ["t", "id"], 8)
+    spans = {r["g"] for r in buckets.groupBy("g").agg(F.countDistinct("_b").alias("n")).filter("n > 1").collect()}
+    assert 0 in spans
+    assert {r["g"] for r in ordered._cut_groups(buckets, ["g"]).select("g").distinct().collect()} == spans
+
+
 def test_top_k(events):
     order = [F.col("v").desc(), F.col("id").asc()]
     got = {(r["g"], r["k"]): r["id"] for r in
