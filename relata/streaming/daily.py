@@ -36,10 +36,13 @@ def refresh(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, su
     rows = batch.select("loan_id", "patron_id", "branch_id", "returned_at",
                         F.to_date("loaned_at").alias("day"),
                         F.trunc(F.to_date("loaned_at"), "month").alias("month"),
-                        F.lit(batch_id).cast("bigint").alias("batch_id"))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                        F.lit(batch_id).cast("bigint").alias("batch_id")).persist()
+    try:
+        (rows.hint("rebalance", "month").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("month", "batch_id").parquet(store))
-    touched = rows.select("month", "day").distinct().collect()
+        touched = rows.select("month", "day").distinct().collect()
+    finally:
+        rows.unpersist()
     if not touched:
         return
     months = sorted({r["month"] for r in touched})

@@ -6,7 +6,9 @@ by (changed_at, change_id), and written to its own batch folder. The current
 table is the snapshot merged with the latest change per patron over all
 batch folders (``current_patrons``), so the order in which changes arrive
 does not matter: an older change delivered late never replaces a newer one.
-``compact`` folds the batches into a new snapshot when the folder grows.
+When the folder grows, ``compact`` folds the finished batches into one table
+of the latest change per patron. It keeps the changes and not their outcome,
+so that an older change delivered afterwards still loses.
 """
 
 from __future__ import annotations
@@ -44,16 +46,18 @@ def apply_patron_feed(stream: DataFrame, changes: str, quarantine: str, checkpoi
     return start(stream.writeStream.foreachBatch(sink), stream.sparkSession, checkpoint, trigger)
 
 
-def current_patrons(spark: SparkSession, snapshot: DataFrame, changes: str) -> DataFrame:
+def _latest(batches: DataFrame) -> DataFrame:
+    return (batches.groupBy("patron_id")
+            .agg(F.max(F.struct("_at", "_seq", "_op", *CHANGEABLE, sinks.BATCH_COLUMN)).alias("_l"))
+            .select("patron_id", "_l.*"))
+
+
+def current_patrons(spark: SparkSession, snapshot: DataFrame, changes: str, compacted: str | None = None) -> DataFrame:
     """The snapshot after every change written so far, latest change per patron deciding."""
-    batches = spark.read.parquet(changes).drop(sinks.BATCH_COLUMN)
-    latest = (batches.groupBy("patron_id")
-              .agg(F.max(F.struct("_at", "_seq", "_op", *CHANGEABLE)).alias("_l"))
-              .select("patron_id", "_l.*"))
+    latest = _latest(sinks.read_batches(spark, changes, compacted=compacted)).drop(sinks.BATCH_COLUMN)
     return feeds.apply_latest(snapshot, latest, "patron_id", CHANGEABLE)
 
 
-def compact(spark: SparkSession, snapshot: DataFrame, changes: str, path: str) -> str:
-    """Write the current table as a new snapshot at ``path``."""
-    current_patrons(spark, snapshot, changes).write.parquet(path)
-    return path
+def compact(spark: SparkSession, changes: str, path: str, compacted: str | None = None) -> str:
+    """Fold the finished batches, and an earlier ``compacted`` table, into the new table ``path``."""
+    return sinks.compact(sinks.read_batches(spark, changes, compacted=compacted), _latest, path)

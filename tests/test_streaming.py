@@ -127,6 +127,56 @@ def test_patron_feed_late_older_change_never_wins(spark, run_dir):
     assert [r["change_id"] for r in spark.read.parquet(f"{run_dir}/q").collect()] == [14]
 
 
+def _change(i, patron, day, name, op="U"):
+    return i, patron, op, dt.datetime(2026, 8, day), name, "Lee", None, 1, "active"
+
+
+def test_patron_feed_reads_the_same_after_compaction(spark, run_dir):
+    schema = LIBRARY_DECLARED["patron_changes"]
+    snap = spark.createDataFrame([(1, "Ann", "Lee", None, 1, "active"), (2, "Bo", "Ng", None, 2, "active")],
+                                 "patron_id bigint, first_name string, last_name string, email string, "
+                                 "home_branch_id int, status string")
+    # Made-up changes: after the compaction of the first batches, an older change of patron 1 and a newer one of 2 arrive.
+    batches = [[_change(1, 1, 9, "Anna"), _change(2, 2, 1, "Bob")], [_change(3, 3, 2, "Cy", "I")], [_change(4, 2, 3, "Bert")],
+               [_change(5, 1, 4, "Annie"), _change(6, 2, 5, "Rob")]]
+    landing = tempfile.mkdtemp(prefix="landing-")
+    folded = None
+    for i, rows in enumerate(batches):
+        _land(spark, rows, schema, landing, i)
+        q = patron_feed.apply_patron_feed(spark.readStream.schema(schema).parquet(landing), f"{run_dir}/ch",
+                                          f"{run_dir}/q", f"{run_dir}/c")
+        q.awaitTermination()
+        if i in (1, 2):
+            folded = patron_feed.compact(spark, f"{run_dir}/ch", f"{run_dir}/folded-{i}", folded)
+    kept = sorted((r["patron_id"], r["batch_id"]) for r in spark.read.parquet(folded).collect())
+    assert kept == [(1, 0), (2, 0), (3, 1)]  # the newest batch of that time stays out
+    whole = sorted(tuple(r) for r in patron_feed.current_patrons(spark, snap, f"{run_dir}/ch").collect())
+    after = sorted(tuple(r) for r in patron_feed.current_patrons(spark, snap, f"{run_dir}/ch", folded).collect())
+    assert after == whole
+    assert [(r[0], r[1]) for r in whole] == [(1, "Anna"), (2, "Rob"), (3, "Cy")]
+
+
+def test_a_payment_batch_run_again_changes_nothing(spark, run_dir):
+    schema = LIBRARY_DECLARED["payments"]
+    at = dt.datetime(2026, 5, 1, 12)
+    # Made-up payments of one signature, and one batch without any.
+    batches = [[(i, 7, 10, "late_fee", Decimal("2.50"), "EUR", at, None) for i in ids] for ids in ((5, 6), (), (3, 9), (4, 4))]
+    for n, rows in enumerate(batches):
+        for _ in range(2):
+            payments.flag_batch(spark, spark.createDataFrame(rows, schema), n, f"{run_dir}/t")
+    got = sorted(tuple(r) for r in payments.read_double_charges(spark, f"{run_dir}/t").collect())
+    assert got == [(4, 3), (5, 3), (6, 3), (9, 3)]
+
+
+def test_state_store_settings_hold_for_the_stream_only(spark, run_dir):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key)
+    _run_halves(spark, LOANS[:1], LIBRARY_DECLARED["loans"], lambda s: loans.ingest_loans(s, f"{run_dir}/t", f"{run_dir}/c"))
+    assert spark.conf.get(key) == before
+    with open(f"{run_dir}/c/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
+
+
 def test_double_charges_with_ids_arriving_in_descending_order(spark, run_dir):
     schema = LIBRARY_DECLARED["payments"]
     # Made-up payments of one signature without a time; each id but the last few is below all before it.
