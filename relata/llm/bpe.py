@@ -14,7 +14,7 @@ import json
 import re
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from heapq import heapify, heappop, heappush
 from itertools import count
 
@@ -48,6 +48,8 @@ _NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF,
 _TOKEN = (1 << 20) - 1
 NO_MERGE = 1 << 62
 _CHARS = 1 << 20
+# Distinct words that a task counts before it passes the counts on.
+_COUNTED = 200_000
 
 
 def _byte_letters() -> list[str]:
@@ -209,7 +211,7 @@ class Encoder:
         return values[where], np.diff(bounds)
 
 
-def _runs(texts: list[str]) -> Iterator[list[str]]:
+def _runs(texts: Iterable[str]) -> Iterator[list[str]]:
     run, size = [], 0
     for text in texts:
         run.append(text)
@@ -224,11 +226,11 @@ def _runs(texts: list[str]) -> Iterator[list[str]]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total: Counter = Counter()
     for batch in batches:
-        for text in batch.column(0).to_pylist():
-            total.update((text or "").split())
-        if len(total) > 500_000:
-            yield pa.RecordBatch.from_arrays([pa.array(total.keys()), pa.array(total.values())], ["word", "n"])
-            total = Counter()
+        for text in batch.column(0):
+            total.update((text.as_py() or "").split())
+            if len(total) > _COUNTED:
+                yield pa.RecordBatch.from_arrays([pa.array(total.keys()), pa.array(total.values())], ["word", "n"])
+                total = Counter()
     yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.string()), pa.array(list(total.values()), pa.int64())],
                                      ["word", "n"])
 
@@ -276,7 +278,7 @@ class BpeCodec:
         def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _encoder(name)
             for column in columns:
-                parts = [encoder.encode(run) for run in _runs([t or "" for t in column.to_pylist()])]
+                parts = [encoder.encode(run) for run in _runs(t.as_py() or "" for t in column)]
                 values = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, dtype=np.int32)
                 counts = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, dtype=np.int64)
                 offsets = np.concatenate(([0], np.cumsum(counts))).astype(np.int32)
