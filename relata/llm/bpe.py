@@ -47,7 +47,7 @@ _NEW_CAPITALS = {0x1C89: 0x1C8A, 0xA7CB: 0x264, 0xA7CC: 0xA7CD, 0xA7CE: 0xA7CF,
                  0xA7DC: 0x19B, **{c: c + 0x20 for c in range(0x10D50, 0x10D66)}, **{c: c + 0x1B for c in range(0x16EA0, 0x16EB9)}}
 _TOKEN = (1 << 20) - 1
 NO_MERGE = 1 << 62
-_CHARS = 1 << 20
+_CHARS = 1 << 18
 # Distinct words that a task counts before it passes the counts on.
 _COUNTED = 200_000
 
