@@ -1,5 +1,6 @@
 """Tokens, fingerprints, chat formatting and archives: exact round trips on rows made up for the tests."""
 
+import hashlib
 import os
 import random
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from relata.llm import bpe, chat, fingerprints, lexicon, templates, warc
+from relata.llm import bpe, chat, fingerprints, lexicon, queries, templates, warc
 
 ODD = [None, "", "  \n ", "Hello, it's 2024!", "ΑΣ ΣΑΣ. İstanbul", "<|endoftext|>x<|startoftext|> y", "a\x1cb\x85c",
        "é 日本語 \U0001f600!!", "supercalifragilistic" * 9, "word " * 3000]
@@ -25,6 +26,19 @@ def test_tokens_equal_the_library(spark):
     assert docs.limit(0).select(codec.encode(F.col("text"))).count() == 0
 
 
+def test_encoded_documents_take_one_python_worker_per_task(spark, tmp_path):
+    docs = spark.createDataFrame(list(enumerate(ODD)), "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    coded = queries.encoded_documents(spark, str(tmp_path))
+    assert coded._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    own = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    for r in coded.collect():
+        ids = own.encode(ODD[r.doc_id] or "", add_special_tokens=False).ids
+        decoded = own.decode(ids, skip_special_tokens=False)
+        assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest())
+        assert r.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
+
+
 def test_long_words_and_every_character_equal_the_library():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     own = Tokenizer.from_file(path)
