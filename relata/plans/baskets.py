@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relata.session import checkpointed
+from relata.session import checkpointed, dealt
 from relata.sources.tables import load
 
 MOST_PARTS = 1000
@@ -40,8 +40,11 @@ def together(lines: DataFrame, basket: str, part: str, most_parts: int = MOST_PA
     are counted from the parts' side, so that one huge order doesn't yield a pair for any two of its parts.
     """
     held = checkpointed(lines.select(F.col(basket).alias("basket"), F.col(part).alias("part")).dropna().distinct())
-    large = checkpointed(held.groupBy("basket").count().filter(F.col("count") > most_parts).select("basket"))
-    pairs = _pairs(held.join(large, "basket", "left_anti"), ["basket"]).groupBy("part_a", "part_b").agg(F.count("*").alias("orders"))
+    sizes = held.groupBy("basket").count()
+    large = checkpointed(sizes.filter(F.col("count") > most_parts).select("basket"))
+    made = sizes.filter(F.col("count") <= most_parts).agg(F.sum(F.expr("count * (count - 1) div 2"))).first()[0] or 0
+    usual = dealt(held.join(large, "basket", "left_anti"), made, "basket")
+    pairs = _pairs(usual, ["basket"]).groupBy("part_a", "part_b").agg(F.count("*").alias("orders"))
     if not large.isEmpty():
         pairs = checkpointed(pairs)
         pairs = (pairs.unionByName(_in_large_orders(held.join(large, "basket", "left_semi"), pairs))

@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from relata import session
 from relata.operators.open_spans import open_at_start
 from relata.plans.baskets import together
 from tests.conftest import assert_rows_match
@@ -48,3 +49,10 @@ def test_parts_in_large_orders(spark, most_parts):
             expected.append((a, b, both, both * len(orders) / (n_a * n_b)))
     table = spark.createDataFrame(rows, "o long, p long")
     assert_rows_match(together(table, "o", "p", most_parts).collect(), expected)
+
+
+def test_more_pairs_are_formed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    table = spark.createDataFrame([(o, p) for o in range(5) for p in range(20)], "o long, p long")
+    plan = together(table, "o", "p")._jdf.queryExecution().executedPlan().toString()
+    assert ", 96), REPARTITION_BY_NUM" in plan  # 5 orders with 190 pairs each
