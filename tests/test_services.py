@@ -55,6 +55,22 @@ def test_popular_titles_fill_up(spark):
     assert dict(got) == {1: [60], 2: [0, 1, 2, 3, 4], 3: [2, 3, 4, 5, 6], 4: [2, 3, 4, 5, 6]}
 
 
+def test_similar_titles_never_shuffle_pairs(spark):
+    rows = [(patron, title) for patron in range(30) for title in range(patron % 7 + 2)]
+    borrowed = spark.createDataFrame(rows, "patron_id long, title_id long")
+    readers = defaultdict(set)
+    for patron, title in rows:
+        readers[title].add(patron)
+    expected = {(a, b): len(readers[a] & readers[b]) / math.sqrt(len(readers[a]) * len(readers[b]))
+                for a in readers for b in readers if a != b and readers[a] & readers[b]}
+    for most_borrowers in (0, 10, 1000):
+        found = recommendations.similar_titles(borrowed, most_borrowers=most_borrowers)
+        assert {(r.title_id, r.similar_id): r.similarity for r in found.collect()} == pytest.approx(expected)
+    usual = recommendations.similar_titles(borrowed.filter("title_id < 5"))
+    plan = usual._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan and "hashpartitioning(a#" not in plan
+
+
 def words_of(text):
     bare = "".join(c for c in unicodedata.normalize("NFD", (text or "").lower()) if unicodedata.category(c)[0] != "M")
     return "".join(c if unicodedata.category(c)[0] == "L" or unicodedata.category(c) == "Nd" else " " for c in bare).split()
